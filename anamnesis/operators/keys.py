@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookup tables at or below this many rows may be broadcast to every executor.
@@ -104,3 +104,34 @@ def with_audit(df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     instant = now or dt.datetime.now(dt.timezone.utc)
     stamp: Column = F.lit(instant).cast("timestamp")
     return df.withColumn("created_at", stamp).withColumn("updated_at", stamp)
+
+
+def running_totals(df: DataFrame, order_by: list, columns: list[str], suffix: str = "_cum",
+                   partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``columns`` in ascending ``order_by`` order (unique per row).
+
+    Like ``assign_ids``: rows are range-partitioned on the order key, summed
+    within each range, and shifted by the totals of all earlier ranges, of
+    which only one row per partition reaches the driver.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = (df.repartitionByRange(n_parts, *cols).withColumn("_part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    _PERSISTED.append(ranged)
+    totals = {r["_part"]: r for r in ranged.groupBy("_part").agg(
+        *[F.sum(c).alias(c) for c in columns]).collect()}
+    offsets = {c: [] for c in columns}
+    running = {c: 0 for c in columns}
+    for p in range(max(totals.keys(), default=-1) + 1):
+        for c in columns:
+            offsets[c].append(running[c])
+            running[c] += (totals[p][c] or 0) if p in totals else 0
+    window = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged
+    for c in columns:
+        offset = (F.element_at(F.array(*[F.lit(o) for o in offsets[c]]), F.col("_part") + 1)
+                  if offsets[c] else F.lit(0))
+        out = out.withColumn(f"{c}{suffix}", F.sum(c).over(window) + offset)
+    return out.drop("_part")
