@@ -239,5 +239,21 @@ def feature_rows(store: StageStore) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct profile as a labelled row of active feature names, saved with its vocabulary."""
     store = store_for(spark, data_dir)
-    one_hot_vocabulary(spark, data_dir)
+    store.stage("vocabulary", lambda: vocabulary(profiles(store), question_columns(store)))
     return feature_rows(store)
+
+
+def sampled_features(spark: SparkSession, data_dir: str, fraction: float = 0.15, seed: int = 42) -> DataFrame:
+    """Feature table of a keyed 15 percent sample of patients: deduplicated, zero-filled, one-hot encoded.
+
+    One row per distinct sampled profile with a pathology: label, severity,
+    age and the sorted names of its active indicator columns. The table and
+    its vocabulary are written for the modelling jobs.
+    """
+    store = store_for(spark, data_dir)
+    profs = sampled_profiles(store, fraction, seed)
+    store.stage(f"vocabulary_sample_{fraction}_{seed}", lambda: vocabulary(profs, question_columns(store)))
+    feats = active_features(profs, question_column_list(store)).join(
+        profs.select("patient_id", "severity"), on="patient_id")
+    return store.stage(f"features_sample_{fraction}_{seed}", lambda: feats.select(
+        "patient_id", "label", "severity", "age", "active"))
