@@ -134,8 +134,12 @@ def wide_table(store: StageStore) -> DataFrame:
         texts = [t for t, _, _ in cols]
         pivoted = (long_table(store).groupBy("patient_id", *DEMOGRAPHICS)
                    .pivot("question", texts).agg(F.min("answer")))
-        filled = pivoted.fillna(UNANSWERED, subset=texts)
-        return filled.select("patient_id", *DEMOGRAPHICS, *[F.col(f"`{t}`").alias(c) for t, c, _ in cols])
+        # Texts may hold dots and commas: rename positionally, in one projection.
+        names = [c for _, c, _ in cols]
+        renamed = pivoted.toDF("patient_id", *DEMOGRAPHICS, *names)
+        return renamed.select("patient_id", *DEMOGRAPHICS,
+                              *[F.coalesce(renamed[i + 1 + len(DEMOGRAPHICS)], F.lit(UNANSWERED)).alias(c)
+                                for i, c in enumerate(names)])
     return store.stage("wide_table", build)
 
 
