@@ -7,7 +7,7 @@ and every lookup it needs is a catalogue-sized broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anamnesis.operators.keys import broadcast_bounded
@@ -130,3 +130,35 @@ def approx_top_evidences(spark: SparkSession, data_dir: str, min_share: float =
     total = answers(store).count()
     return per_key.where(F.col("approx_answers") >= F.lit(min_share * total)).select(
         "evidence_key", F.col("approx_answers").cast("bigint"))
+
+
+def option_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question and option: loaded answers choosing it and its share of the question's answers.
+
+    Options never chosen appear with 0, so dead catalogue entries show up.
+    """
+    store = store_for(spark, data_dir)
+    from anamnesis.plans.normalize import options
+    used = answers(store).groupBy("option_id").agg(F.count(F.lit(1)).alias("answers"))
+    opts = options(store).select("option_id", "question_id", "position", "text")
+    out = opts.join(used, on="option_id", how="left").withColumn(
+        "answers", F.coalesce(F.col("answers"), F.lit(0)).cast("bigint"))
+    total = F.sum("answers").over(Window.partitionBy("question_id"))
+    return out.select("question_id", "option_id", "position", "text", "answers",
+                      F.when(total > 0, F.col("answers") / total).alias("share"))
+
+
+def initial_evidence_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pathology text of current cases: cases, and those whose initial evidence is among their own tokens.
+
+    A token matches when its name (before any value separator) has the
+    initial evidence's slug; a null initial evidence never matches.
+    """
+    from anamnesis.functions import parse_list, slug, split_token
+    store = store_for(spark, data_dir)
+    cases = current_cases(store)
+    names = F.transform(parse_list(F.col("evidences")), lambda t: slug(split_token(t)["name"]))
+    listed = F.coalesce(F.array_contains(names, slug(F.col("initial_evidence"))), F.lit(False))
+    return cases.groupBy("pathology").agg(
+        F.count(F.lit(1)).alias("cases"), F.count(F.when(listed, 1)).alias("listed")).select(
+        "pathology", "cases", "listed", (F.col("listed") / F.col("cases")).alias("share"))

@@ -111,3 +111,22 @@ DESCRIBE_COMMUTE_SQL = " UNION ALL ".join(
        CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,
        quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM commute_trips"""
     for c in ("late", "dist_km", "lights"))
+
+OPTION_USAGE_SQL = NORMALIZED_CTES + """
+, used AS (SELECT option_id, count(*) AS n FROM answers GROUP BY 1)
+SELECT o.question_id, o.option_id, o.position, o.text, coalesce(u.n, 0) AS answers,
+       CASE WHEN sum(coalesce(u.n, 0)) OVER (PARTITION BY o.question_id) > 0
+            THEN coalesce(u.n, 0) / sum(coalesce(u.n, 0)) OVER (PARTITION BY o.question_id) END AS share
+FROM options o LEFT JOIN used u USING (option_id)
+"""
+
+INITIAL_EVIDENCE_IN_LIST_SQL = NORMALIZED_CTES + """
+, hits AS (
+  SELECT c.case_id, c.pathology,
+         EXISTS (SELECT 1 FROM toks t WHERE t.case_id = c.case_id
+                 AND lower(replace(t.name, ' ', '_')) = lower(replace(c.initial_evidence, ' ', '_'))) AS hit
+  FROM cur c)
+SELECT pathology, count(*) AS cases, count(*) FILTER (WHERE hit) AS listed,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM hits GROUP BY pathology
+"""

@@ -17,6 +17,8 @@ CASES = [
     (evaluation.holdout_accuracy, sql.HOLDOUT_ACCURACY_SQL),
     (commute.commute_label_counts, sql.COMMUTE_LABEL_COUNTS_SQL),
     (commute.describe_commute, sql.DESCRIBE_COMMUTE_SQL),
+    (aa.option_usage, sql.OPTION_USAGE_SQL),
+    (aa.initial_evidence_in_list, sql.INITIAL_EVIDENCE_IN_LIST_SQL),
 ]
 
 
