@@ -17,6 +17,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anamnesis.session import spread_for_iterations
+
 Z_95 = 1.959964
 
 
@@ -107,7 +109,7 @@ def fit_multinomial(df: DataFrame, label: str, classes: list[str], features: lis
     rows = df.where(F.col(label).isin(*classes))
     for f in features:
         rows = rows.where(F.col(f).isNotNull())
-    rows = rows.select(label, *features).cache()
+    rows = spread_for_iterations(rows.select(label, *features)).cache()
     d = len(features) + 1
     k = len(classes) - 1
     beta = np.zeros((k, d))

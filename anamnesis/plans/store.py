@@ -45,7 +45,13 @@ class StageStore:
             path = self._paths.get(name)
             if path is None:
                 path = os.path.join(self.root, name)
-                build().write.mode("overwrite").parquet(path)
+                sc = self.spark.sparkContext
+                previous = sc.getLocalProperty("spark.job.description")
+                sc.setJobDescription(f"stage {name}")
+                try:
+                    build().write.mode("overwrite").parquet(path)
+                finally:
+                    sc.setJobDescription(previous)
                 release_cached()
                 self._paths[name] = path
         return self.spark.read.parquet(path)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +61,18 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder name under the checkpoint root for one job's output."""
     root = checkpoint_root(spark)
     return os.path.join(root, "anamnesis", *parts, uuid.uuid4().hex)
+
+
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the application has task slots.
+
+    Iterative fits make one pass over their cached input per step. A small
+    input that was written as a single file reads back as one partition and
+    would run every step in one task; such input is dealt round-robin over
+    the task slots once, before caching. Input with enough partitions, as
+    any large table has, is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
