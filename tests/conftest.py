@@ -43,3 +43,13 @@ def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_views(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_views(odd_dir)
