@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from anamnesis.operators.keys import broadcast_bounded
 from anamnesis.plans.cases import current_cases
 from anamnesis.plans.normalize import answers, conditions, diagnoses, pathology_conditions, questions
-from anamnesis.plans.profiles import DEMOGRAPHICS, long_table, patient_answers
+from anamnesis.plans.profiles import DEMOGRAPHICS, answered_questions, without_unanswered
 from anamnesis.plans.store import StageStore, store_for
 
 
@@ -106,7 +106,7 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100
 def approx_distinct_profiles(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct profiles, per pathology and overall, without deduplicating."""
     store = store_for(spark, data_dir)
-    per_patient = patient_answers(long_table(store))
+    per_patient = without_unanswered(answered_questions(store))
     fingerprint = F.xxhash64(*[F.col(c) for c in DEMOGRAPHICS], F.col("answers"))
     keyed = per_patient.select("pathology", fingerprint.alias("fp"))
     by_pathology = keyed.where(F.col("pathology").isNotNull()).groupBy("pathology").agg(

@@ -12,7 +12,7 @@ column list comes from the (catalogue-bounded) question texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anamnesis.functions import column_slug, keyed_uniform
@@ -26,6 +26,7 @@ PROFILE_COLUMNS = ["patient_id", "patients", *DEMOGRAPHICS, "answers"]
 UNANSWERED = "0"
 
 
+
 # ---------------------------------------------------------------- long table
 
 def build_long_table(store: StageStore, cases: DataFrame) -> DataFrame:
@@ -55,18 +56,52 @@ def export_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles
 
+def first_answers(pairs: str) -> Column:
+    """Sorted (question, answer) pairs reduced to the smallest answer of each question text.
+
+    ``pairs`` names a column already sorted, so each element is compared with
+    its predecessor only.
+    """
+    return F.filter(F.col(pairs),
+                    lambda x, i: (i == 0) | (F.get(F.col(pairs), i - 1)["question"] != x["question"]))
+
+
+def without_unanswered(answered: DataFrame) -> DataFrame:
+    """Per-patient rows with the sparse profile array: '0' answers left out."""
+    return answered.select("patient_id", *DEMOGRAPHICS, F.filter(
+        F.col("answered"), lambda x: x["answer"] != F.lit(UNANSWERED)).alias("answers"))
+
+
+def group_answers(long: DataFrame) -> DataFrame:
+    """(patient, diagnosis) rows with the smallest answer per question text, from the long table.
+
+    The long table comes from exploding case rows, so a patient's answers
+    start out in one partition, but the planner cannot know it: this is one
+    shuffle of every answer. Resolving tokens inside the case row instead
+    would avoid it, but array lambdas run outside generated code and cost
+    several times more per token than the shuffle.
+    """
+    grouped = long.groupBy("patient_id", *DEMOGRAPHICS).agg(
+        F.array_sort(F.collect_list(F.struct("question", "answer"))).alias("_qa"))
+    return grouped.select("patient_id", *DEMOGRAPHICS, first_answers("_qa").alias("answered"))
+
+
 def patient_answers(long: DataFrame) -> DataFrame:
     """One row per (patient, diagnosis): demographics and the sparse answer array.
 
     The array holds the smallest answer per question text, sorted by text,
     without '0' answers (which equal no answer in the zero-filled table).
     """
-    grouped = long.groupBy("patient_id", *DEMOGRAPHICS).agg(
-        F.array_sort(F.collect_list(F.struct("question", "answer"))).alias("_qa"))
-    first_per_question = F.filter(
-        F.col("_qa"), lambda x, i: (i == 0) | (F.get(F.col("_qa"), i - 1)["question"] != x["question"]))
-    non_zero = F.filter(first_per_question, lambda x: x["answer"] != F.lit(UNANSWERED))
-    return grouped.select("patient_id", *DEMOGRAPHICS, non_zero.alias("answers"))
+    return without_unanswered(group_answers(long))
+
+
+def answered_questions(store: StageStore) -> DataFrame:
+    """Per (patient, diagnosis): demographics and the smallest answer of each question text, '0' included.
+
+    The one regrouping of the long table (materialised once); profiles,
+    samples, the question column list and the wide table all read it.
+    """
+    return store.stage("answered_questions", lambda: group_answers(long_table(store)))
 
 
 def dedupe_profiles(per_patient: DataFrame) -> DataFrame:
@@ -78,14 +113,15 @@ def dedupe_profiles(per_patient: DataFrame) -> DataFrame:
 
 def profiles(store: StageStore) -> DataFrame:
     """Distinct profiles of all patients of the long table (materialised once)."""
-    return store.stage("profiles", lambda: dedupe_profiles(patient_answers(long_table(store))))
+    return store.stage("profiles", lambda: dedupe_profiles(without_unanswered(answered_questions(store))))
 
 
 def sampled_profiles(store: StageStore, fraction: float, seed: int = 42) -> DataFrame:
     """Distinct profiles of a keyed Bernoulli sample of patients."""
     def build():
-        long = long_table(store).where(keyed_uniform(F.col("patient_id") - 1, seed, "sample") < F.lit(fraction))
-        return dedupe_profiles(patient_answers(long))
+        drawn = answered_questions(store).where(
+            keyed_uniform(F.col("patient_id") - 1, seed, "sample") < F.lit(fraction))
+        return dedupe_profiles(without_unanswered(drawn))
     return store.stage(f"profiles_sample_{fraction}_{seed}", build)
 
 
@@ -104,7 +140,7 @@ def question_columns(store: StageStore) -> DataFrame:
     raises instead.
     """
     def build():
-        present = long_table(store).select("question").distinct()
+        present = answered_questions(store).select(F.explode("answered.question").alias("question")).distinct()
         types = (questions(store).groupBy(F.col("text").alias("question"))
                  .agg(F.bool_and(F.col("answer_type") == "binary").alias("is_binary")))
         cols = present.join(types, on="question", how="left").select(
@@ -128,18 +164,20 @@ def question_column_list(store: StageStore) -> list[tuple[str, str, bool]]:
 # ---------------------------------------------------------------- wide table
 
 def wide_table(store: StageStore) -> DataFrame:
-    """One row per (patient, diagnosis) with a zero-filled answer column per question."""
+    """One row per (patient, diagnosis) with a zero-filled answer column per question.
+
+    Each column looks its text up in the row's own answer array (the
+    smallest answer of that question), so the pivot is a projection with no
+    shuffle; the column list is the catalogue-bounded set of question texts.
+    """
     def build():
         cols = question_column_list(store)
-        texts = [t for t, _, _ in cols]
-        pivoted = (long_table(store).groupBy("patient_id", *DEMOGRAPHICS)
-                   .pivot("question", texts).agg(F.min("answer")))
-        # Texts may hold dots and commas: rename positionally, in one projection.
-        names = [c for _, c, _ in cols]
-        renamed = pivoted.toDF("patient_id", *DEMOGRAPHICS, *names)
-        return renamed.select("patient_id", *DEMOGRAPHICS,
-                              *[F.coalesce(renamed[i + 1 + len(DEMOGRAPHICS)], F.lit(UNANSWERED)).alias(c)
-                                for i, c in enumerate(names)])
+        answered = answered_questions(store).select(
+            "patient_id", *DEMOGRAPHICS, F.map_from_entries(F.filter(
+                "answered", lambda x: x["question"].isNotNull())).alias("_m"))
+        return answered.select("patient_id", *DEMOGRAPHICS, *[
+            F.coalesce(F.try_element_at(F.col("_m"), F.lit(text)), F.lit(UNANSWERED)).alias(name)
+            for text, name, _ in cols])
     return store.stage("wide_table", build)
 
 

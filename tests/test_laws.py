@@ -107,3 +107,19 @@ def test_root_ancestor_with_cycle(spark):
     got = {r["question_id"]: (r["root_question_id"], r["depth"]) for r in question_root_ancestor(df).collect()}
     assert got == {1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (None, None), 6: (None, None),
                    7: (None, None), 8: (8, 0)}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_wide_table_equals_a_pivot_of_the_long_table(spark, request, folder):
+    from anamnesis.plans.profiles import DEMOGRAPHICS, long_table, question_column_list, wide_table
+    from anamnesis.plans.store import store_for
+    store = store_for(spark, request.getfixturevalue(folder))
+    cols = question_column_list(store)
+    pivoted = (long_table(store).groupBy("patient_id", *DEMOGRAPHICS)
+               .pivot("question", [t for t, _, _ in cols]).agg(F.min("answer")))
+    pivoted = pivoted.toDF("patient_id", *DEMOGRAPHICS, *[c for _, c, _ in cols])
+    pivoted = pivoted.select("patient_id", *DEMOGRAPHICS,
+                             *[F.coalesce(pivoted[c], F.lit("0")).alias(c) for _, c, _ in cols])
+    wide = wide_table(store).select(*pivoted.columns)
+    assert wide.count() == pivoted.count()
+    assert wide.exceptAll(pivoted).count() == 0 and pivoted.exceptAll(wide).count() == 0

@@ -5,7 +5,7 @@ import pytest
 from anamnesis.plans import answer_analytics, exploration, profiles
 from anamnesis.plans.cases import current_cases
 from anamnesis.plans.normalize import resolve_tokens
-from anamnesis.plans.profiles import build_long_table, dedupe_profiles, long_table, patient_answers
+from anamnesis.plans.profiles import build_long_table, dedupe_profiles, long_table, patient_answers, wide_table
 from anamnesis.plans.store import store_for
 
 
@@ -68,3 +68,9 @@ def test_scan_prunes_columns(spark, sf_dir):
 def test_no_python_rows_or_cartesian_products(spark, sf_dir, job):
     text = plan(job(spark, sf_dir))
     assert "BatchEvalPython" not in text and "CartesianProduct" not in text
+
+
+
+def test_wide_table_is_a_projection_of_the_answer_arrays(spark, sf_dir):
+    store = store_for(spark, sf_dir)
+    assert shuffles_outside_broadcasts(wide_table(store)) == []
