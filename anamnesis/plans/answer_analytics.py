@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from anamnesis.operators.cooccurrence import MAX_DENSE_ITEMS, pair_counts
 from anamnesis.operators.keys import broadcast_bounded
 from anamnesis.plans.cases import current_cases
 from anamnesis.plans.normalize import answers, conditions, diagnoses, pathology_conditions, questions
@@ -17,33 +18,49 @@ from anamnesis.plans.profiles import DEMOGRAPHICS, answered_questions, without_u
 from anamnesis.plans.store import StageStore, store_for
 
 
-def case_evidences(store: StageStore) -> DataFrame:
-    """(record_id, evidence_key): each evidence a record answered, once."""
-    keys = broadcast_bounded(questions(store).select("question_id", "evidence_key"))
-    return answers(store).select("record_id", "question_id").distinct().join(keys, on="question_id").select(
-        "record_id", "evidence_key").distinct()
+def case_evidence_sets(store: StageStore) -> DataFrame:
+    """(record_id, evidence_keys): the distinct evidences each record answered, sorted (materialised once).
+
+    One shuffle of the answers by record; a record holds at most one entry
+    per catalogue evidence.
+    """
+    def build():
+        keys = broadcast_bounded(questions(store).select("question_id", "evidence_key"))
+        return (answers(store).select("record_id", "question_id").join(keys, on="question_id")
+                .groupBy("record_id").agg(F.array_sort(F.collect_set("evidence_key")).alias("evidence_keys")))
+    return store.stage("case_evidence_sets", build)
 
 
 def evidence_cooccurrence(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """Evidence pairs held together by at least ``min_support`` of current cases, with support and lift.
 
-    A pair can only be frequent if both of its evidences are, so pairs are
-    formed only among each case's frequent evidences (the Apriori bound),
-    and counted with a map-side combined aggregation.
+    A pair can only be frequent if both of its evidences are (the Apriori
+    bound), so only frequent evidences are counted. Their pair counts are a
+    sum of per-task co-occurrence matrices (``operators.cooccurrence``);
+    with more frequent evidences than a dense counter allows, pairs are
+    formed per case among its frequent evidences and counted with a
+    map-side combined aggregation instead.
     """
     store = store_for(spark, data_dir)
     n = current_cases(store).count()
     threshold = min_support * n
-    held = case_evidences(store)
-    singles = held.groupBy("evidence_key").agg(F.count(F.lit(1)).alias("cases"))
-    frequent = broadcast_bounded(singles.where(F.col("cases") >= F.lit(threshold)).select("evidence_key"))
-    per_case = held.join(frequent, on="evidence_key", how="left_semi").groupBy("record_id").agg(
-        F.array_sort(F.collect_list("evidence_key")).alias("keys"))
-    pairs = per_case.select(F.explode(F.flatten(F.transform(
-        F.col("keys"), lambda a, i: F.transform(F.slice(F.col("keys"), i + 2, F.size("keys")),
-                                                lambda b: F.struct(a.alias("key_a"), b.alias("key_b")))))).alias("p"))
-    counted = pairs.groupBy("p.key_a", "p.key_b").agg(F.count(F.lit(1)).alias("cases")).where(
-        F.col("cases") >= F.lit(threshold))
+    sets = case_evidence_sets(store)
+    singles = sets.select(F.explode("evidence_keys").alias("evidence_key")).groupBy("evidence_key").agg(
+        F.count(F.lit(1)).alias("cases"))
+    frequent = singles.where(F.col("cases") >= F.lit(threshold)).select("evidence_key")
+    if frequent.limit(MAX_DENSE_ITEMS + 1).count() <= MAX_DENSE_ITEMS:
+        items = sorted(r["evidence_key"] for r in frequent.collect())
+        counted = pair_counts(sets, "evidence_keys", items).withColumnRenamed("rows", "cases")
+    else:
+        keep = broadcast_bounded(frequent)
+        per_case = (sets.select("record_id", F.explode("evidence_keys").alias("evidence_key"))
+                    .join(keep, on="evidence_key", how="left_semi").groupBy("record_id")
+                    .agg(F.array_sort(F.collect_list("evidence_key")).alias("keys")))
+        pairs = per_case.select(F.explode(F.flatten(F.transform(
+            F.col("keys"), lambda a, i: F.transform(F.slice(F.col("keys"), i + 2, F.size("keys")),
+                                                    lambda b: F.struct(a.alias("key_a"), b.alias("key_b")))))).alias("p"))
+        counted = pairs.groupBy("p.key_a", "p.key_b").agg(F.count(F.lit(1)).alias("cases"))
+    counted = counted.where(F.col("cases") >= F.lit(threshold))
     share = broadcast_bounded(singles.select("evidence_key", (F.col("cases") / F.lit(n)).alias("s")))
     out = (counted.join(share.withColumnRenamed("evidence_key", "key_a").withColumnRenamed("s", "sa"), "key_a")
            .join(share.withColumnRenamed("evidence_key", "key_b").withColumnRenamed("s", "sb"), "key_b"))

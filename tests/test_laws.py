@@ -123,3 +123,20 @@ def test_wide_table_equals_a_pivot_of_the_long_table(spark, request, folder):
     wide = wide_table(store).select(*pivoted.columns)
     assert wide.count() == pivoted.count()
     assert wide.exceptAll(pivoted).count() == 0 and pivoted.exceptAll(wide).count() == 0
+
+
+def test_pair_counts_match_brute_force(spark):
+    import itertools
+    from collections import Counter
+
+    from anamnesis.operators.cooccurrence import pair_counts
+    rows = [(["a", "b", "c"],), (["b", "c"],), ([],), (None,), (["c", "z"],), (["a", None, "c"],),
+            (["a", "b", "c", "d"],), (["d"],)]
+    items = ["a", "b", "c", "d"]
+    df = spark.createDataFrame(rows * 3, "items array<string>").repartition(3)
+    got = {(r["key_a"], r["key_b"]): r["rows"] for r in pair_counts(df, "items", items).collect()}
+    want = Counter()
+    for (held,) in rows * 3:
+        kept = sorted({x for x in (held or []) if x in items})
+        want.update(itertools.combinations(kept, 2))
+    assert got == dict(want)
