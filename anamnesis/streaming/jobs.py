@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anamnesis.plans.cases import CASE_COLUMNS
@@ -33,16 +33,20 @@ def daily_intake(triples: DataFrame) -> DataFrame:
     """Per UTC delivery day: rows received, new lines, corrections and exact repeats.
 
     ``triples`` holds one row per (source_file, line_no, delivered_at) with the
-    number of rows delivered with it.
+    number of rows delivered with it. A line is new on the day of its first
+    delivery; every later delivery of it is a correction. Both counts are
+    map-side combined aggregations, so a line delivered many times is never
+    gathered into one task.
     """
-    first = F.min("delivered_at").over(Window.partitionBy(*PAIR))
-    marked = triples.withColumn("_first", first).withColumn("delivery_day", _utc_day("delivered_at"))
-    per_day = marked.groupBy("delivery_day").agg(
-        F.sum("rows").alias("rows_received"), F.count(F.lit(1)).alias("_triples"),
-        F.count(F.when(F.col("delivered_at") == F.col("_first"), 1)).alias("new_lines"))
-    return per_day.select("delivery_day", F.col("rows_received").cast("bigint"), "new_lines",
-                          (F.col("_triples") - F.col("new_lines")).alias("corrections"),
-                          (F.col("rows_received") - F.col("_triples")).cast("bigint").alias("repeats"))
+    per_day = triples.groupBy(_utc_day("delivered_at").alias("delivery_day")).agg(
+        F.sum("rows").alias("rows_received"), F.count(F.lit(1)).alias("_triples"))
+    firsts = (triples.groupBy(*PAIR).agg(F.min("delivered_at").alias("_first"))
+              .groupBy(_utc_day("_first").alias("delivery_day")).agg(F.count(F.lit(1)).alias("new_lines")))
+    joined = per_day.join(firsts, on="delivery_day", how="left")
+    new_lines = F.coalesce(F.col("new_lines"), F.lit(0)).cast("bigint")
+    return joined.select("delivery_day", F.col("rows_received").cast("bigint"), new_lines.alias("new_lines"),
+                         (F.col("_triples") - new_lines).alias("corrections"),
+                         (F.col("rows_received") - F.col("_triples")).cast("bigint").alias("repeats"))
 
 
 def run_daily_intake(spark: SparkSession, source: str, checkpoint: str, sink: str) -> DataFrame:

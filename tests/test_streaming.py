@@ -84,3 +84,25 @@ def test_answer_load_keeps_current_versions_only(spark, folders, sf_dir):
     positions = sorted((r["source_file"], r["line_no"], r["position"]) for r in got.collect())
     assert positions == [("f_001.csv", 1, 1), ("f_001.csv", 1, 2), ("f_001.csv", 1, 3),
                          ("f_001.csv", 2, 1), ("f_001.csv", 2, 2)]
+
+
+def test_daily_intake_matches_brute_force_with_a_hot_line(spark):
+    import datetime as dt
+    from collections import defaultdict
+    base = dt.datetime(2026, 3, 1, 12, 0)
+    triples = [("hot.csv", 1, base + dt.timedelta(days=d, hours=h), 1 + h % 3) for d in range(6) for h in range(0, 24, 4)]
+    triples += [("f.csv", n, base + dt.timedelta(days=n % 4), 1) for n in range(1, 9)]
+    triples += [("f.csv", 3, base + dt.timedelta(days=5), 2)]
+    df = spark.createDataFrame(triples, "source_file string, line_no bigint, delivered_at timestamp, rows bigint")
+    got = {r["delivery_day"]: (r["rows_received"], r["new_lines"], r["corrections"], r["repeats"])
+           for r in jobs.daily_intake(df).collect()}
+    first = {}
+    for f, n, t, _ in triples:
+        first[(f, n)] = min(first.get((f, n), t), t)
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for f, n, t, rows in triples:
+        day = want[t.date()]
+        day[0] += rows
+        day[1 if t == first[(f, n)] else 2] += 1
+        day[3] += rows - 1
+    assert got == {d: tuple(v) for d, v in want.items()}
