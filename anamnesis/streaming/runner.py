@@ -6,7 +6,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -54,6 +54,11 @@ def latest_rows(spark: SparkSession, sink: str, key: list[str], schema: str) ->
     except AnalysisException:
         # No micro-batch has written yet: the stream had no input.
         return spark.createDataFrame([], schema)
-    latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*key))
-    return rows.withColumn("_latest", latest).where(F.col(BATCH_COLUMN) == F.col("_latest")).drop(
-        "_latest", BATCH_COLUMN)
+    # A key appears once per batch; max_by combines on the map side, so a key
+    # changed in many batches is reduced before the shuffle.
+    columns = [c for c in rows.columns if c != BATCH_COLUMN]
+    rest = [c for c in columns if c not in key]
+    if not rest:
+        return rows.select(*columns).distinct()
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_latest"))
+    return latest.select(*[F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in columns])
