@@ -45,7 +45,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BASES[1]) -> np.ndarray:
+    """One hash for the values from each start to the end beside it."""
     power, inverse = _power_tables(base, len(values) + 1)
     running = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:len(values)], out=running[1:])
@@ -66,13 +67,13 @@ def word_spans(text: bytes, word_bytes: np.ndarray, lower: bool) -> tuple[np.nda
 def word_hashes(text: bytes, word_bytes: np.ndarray = NOT_SPACE, lower: bool = True) -> np.ndarray:
     """One hash for each word of the text, in order."""
     data, starts, ends = word_spans(text, word_bytes, lower)
-    return _ranges(data.astype(np.uint64) + np.uint64(1), starts, ends, _BASES[0])
+    return hash_ranges(data.astype(np.uint64) + np.uint64(1), starts, ends, _BASES[0])
 
 
 def window_hashes(words: np.ndarray, width: int, second: bool = False) -> np.ndarray:
     """One hash for each run of ``width`` consecutive words; ``second`` gives an independent hash."""
     starts = np.arange(max(0, len(words) - width + 1))
-    return _ranges(words, starts, starts + width, _BASES[second])
+    return hash_ranges(words, starts, starts + width, _BASES[second])
 
 
 def text_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
