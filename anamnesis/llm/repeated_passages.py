@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def repeated_word_report(docs: DataFrame, window: int = WINDOW_WORDS, kmer: int
     report = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish the texts without branches; keep the others with what is known and what is open."""
+        """Finish the texts without branches; keep the others, compressed, with what is known and what is open."""
         for batch in batches:
             out = []
             for text, marked in zip(batch.column("text").to_pylist(), batch.column("marks").to_pylist()):
@@ -93,7 +94,7 @@ def repeated_word_report(docs: DataFrame, window: int = WINDOW_WORDS, kmer: int
                 for mark in marked or ():
                     (open_windows if mark["branches"] else sure).append((mark["first"], mark["count"]))
                 if open_windows:
-                    out.append((None, None, None, None, text, sure, open_windows))
+                    out.append((None, None, None, None, zstandard.compress(text, 3), sure, open_windows))
                 else:
                     out.append((*_without(words, sure, window, keep_text), None, None, None))
             columns = list(zip(*out)) if out else [()] * 7
@@ -111,24 +112,25 @@ def repeated_word_report(docs: DataFrame, window: int = WINDOW_WORDS, kmer: int
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, (text, spans) in enumerate(zip(batch.column("text").to_pylist(), batch.column("open").to_pylist())):
-                words = word_hashes(text, NOT_SPACE, False)
+                words = word_hashes(zstandard.decompress(text), NOT_SPACE, False)
                 at = np.unique(np.concatenate([np.arange(s["first"], s["first"] + s["count"]) for s in spans]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column(c)[k].as_py()] * len(at), pa.int64()) for c in _ROW]
                     + [pa.array(at, pa.int32())]
-                    + [pa.array(window_hashes(words, window, second)[at].view(np.int64), pa.int64())
-                       for second in (False, True)], [*_ROW, "first", "hash_a", "hash_b"])
+                    + [pa.array(window_hashes(words, window)[at].view(np.int64), pa.int64()),
+                       pa.array(window_hashes(words, window, True)[at].astype(np.uint32).view(np.int32), pa.int32())],
+                    [*_ROW, "first", "hash_a", "hash_b"])
 
     unsettled = settled.where("text IS NOT NULL")
     windows = unsettled.select(*_ROW, "text", "open").mapInArrow(
-        expand, "doc_key long, text_key long, first int, hash_a long, hash_b long")
+        expand, "doc_key long, text_key long, first int, hash_a long, hash_b int")
     repeated = windows.groupBy("hash_a", "hash_b").count().where("count > 1").drop("count")
     proven = (windows.join(repeated, ["hash_a", "hash_b"]).groupBy(*_ROW)
               .agg(F.collect_set("first").alias("proven")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [_without(text.split(), [(s["first"], s["count"]) for s in sure] + [(x, 1) for x in proven or ()],
+            out = [_without(zstandard.decompress(text).split(), [(s["first"], s["count"]) for s in sure] + [(x, 1) for x in proven or ()],
                             window, keep_text)
                    for text, sure, proven in zip(*(batch.column(c).to_pylist() for c in ("text", "sure", "proven")))]
             columns = list(zip(*out)) if out else [()] * 4
