@@ -27,7 +27,7 @@ from anamnesis.llm.staging import staged
 from anamnesis.llm.words import text_bytes, word_hashes
 
 VOCABULARY = 65_535
-HOT_PAIRS = 1 << 19
+HOT_PAIRS = 1 << 17
 #: Counts above this one are taken as they are.
 DISCOUNTED = 5
 
