@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from anamnesis.llm.staging import staged
 from anamnesis.session import scratch_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would each reserve megabytes for their logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _UPPER = "".join(map(chr, range(65, 91)))
 
 
@@ -45,20 +49,22 @@ def update_state(spark: SparkSession, digests: str, checkpoint: str) -> DataFram
     The state has a row per digest: ``digest``, ``group_size`` (rows seen) and
     ``keep``, the doc_id, file and row of the copy with the largest doc_id.
     """
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_SETTINGS}
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         rows = spark.readStream.schema("doc_id long, digest string, file string, row long").parquet(digests)
         seen = rows.groupBy("digest").agg(F.count(F.lit(1)), F.max(F.struct("doc_id", "file", "row")))
         (seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
+        return staged(spark.read.format("statestore").load(checkpoint).select(
+            "key.digest", F.col("value.count").alias("group_size"), F.col("value.max").alias("keep")), "duplicates-seen")
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
-    return spark.read.format("statestore").load(checkpoint).select(
-        "key.digest", F.col("value.count").alias("group_size"), F.col("value.max").alias("keep"))
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def find_duplicates(spark: SparkSession, path: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:

@@ -9,7 +9,7 @@ the long ones are then probed for each candidate (DivideSkip).
 The lists hold the smallest SKETCH shingle hashes of each document, a random
 sample of its shingles. Of a pair at similarity 0.8, each of the union's
 smallest hashes is shared with probability 0.8; that fewer than OVERLAP of
-SKETCH are shared happens to one such pair in 10**12. Every candidate pair is
+SKETCH are shared happens to one such pair in 10**10. Every candidate pair is
 then decided exactly on all shingles of both texts.
 """
 
@@ -19,15 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anamnesis.llm.staging import staged
 from anamnesis.llm.words import mix, text_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-SKETCH = 48
-OVERLAP = 16
+SKETCH = 96
+OVERLAP = 44
 SIMILAR_PERCENT = 80
 
 
@@ -66,6 +66,16 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _lists_in_common(size: str) -> Column:
+    """T: in how many lists of a document with so many shingles a partner must occur.
+
+    Documents of up to 80 % of SKETCH shingles, and all their partners, have
+    every shingle in the lists; there T is the exact bound.
+    """
+    exact = F.ceil(F.col(size) * SIMILAR_PERCENT / 100)
+    return F.when(F.col(size) * 100 <= SKETCH * SIMILAR_PERCENT, exact).otherwise(F.lit(OVERLAP).cast("long"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` of the links (a, b): ``component``, the smallest node it is connected with.
 
@@ -103,16 +113,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = staged(sets.where("n_shingles > 0").groupBy(*key)
                    .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")), "shingle-nodes")
 
-    # Lists of one document hold no partner. The rest are ordered by length; the longest OVERLAP - 1 are set aside.
+    # Lists of one document hold no partner. The rest are ordered by length; the longest T - 1 are set aside.
     listed = nodes.select("node", F.explode("sketch").alias("token"))
     lengths = listed.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     short = (listed.join(lengths, "token").groupBy("node")
              .agg(F.array_sort(F.collect_list(F.struct("length", "token"))).alias("lists"))
              .join(nodes, "node")
-             .withColumn("aside", F.least(F.lit(OVERLAP), F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100)) - 1)
+             .withColumn("aside", _lists_in_common("n_shingles") - 1)
              .where("size(lists) > aside")
-             .select("node", F.explode(F.expr("slice(lists, 1, cast(size(lists) - aside AS int))")).alias("list"))
-             .select("node", F.col("list.token").alias("token")))
+             .withColumn("shared", F.aggregate("lists", F.lit(0).cast("long"), lambda n, x: n + x["length"]))
+             .select("node", "n_shingles", "shared",
+                     F.explode(F.expr("slice(lists, 1, cast(size(lists) - aside AS int))")).alias("list"))
+             .select("node", "n_shingles", "shared", F.col("list.token").alias("token")))
     short = staged(short, "short-lists")
     involved = short.select(F.col("node").alias("doc_id")).distinct()
     full = staged(texts.join(involved, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles binary"),
@@ -126,26 +138,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             return pairs
 
         near = both(pairs.distinct(), nodes.withColumn("s", F.struct("sketch", "n_shingles")), "s", ("s_a", "s_b"))
-        need = F.least(F.lit(OVERLAP), F.ceil(F.greatest("s_a.n_shingles", "s_b.n_shingles") * SIMILAR_PERCENT / 100))
+        need = F.greatest(_lists_in_common("s_a.n_shingles"), _lists_in_common("s_b.n_shingles"))
         sizes = F.least("s_a.n_shingles", "s_b.n_shingles") * 100 >= F.greatest(
             "s_a.n_shingles", "s_b.n_shingles") * SIMILAR_PERCENT
         near = near.where(sizes & (F.size(F.array_intersect("s_a.sketch", "s_b.sketch")) >= need)).select("a", "b")
         return both(near, full, "shingles", ("set_a", "set_b")).select("a", "b", "set_a", "set_b").mapInArrow(
             _similar, "a long, b long")
 
-    # First compare each list's members with its first and last one only: that joins most of a large group.
-    ends = short.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    star = short.join(ends, "token").select("node", F.explode(F.array("first", "last")).alias("end")).where(
-        "node <> end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
+    # First compare each list's members with one of them only, the one that shares most shingles with others: of a
+    # group of copies that is the text they were made from, or the nearest to it. That joins most of a large group.
+    hubs = short.groupBy("token").agg(F.max(F.struct("shared", "node"))["node"].alias("hub"))
+    star = short.join(hubs, "token").where("node <> hub").select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     links = staged(linked(star), "first-links")
     groups = connected_components(links)
 
     # Then every pair that shares a short list and is not connected yet.
-    placed = short.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("part"))
+    placed = short.join(groups, "node", "left").select(
+        "token", "node", "n_shingles", F.coalesce("component", "node").alias("part"))
     mixed = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = staged(placed.join(mixed, "token").select("token", "node", "part"), "lists-apart")
-    other = apart.select("token", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    rest = apart.withColumnRenamed("node", "a").join(other, "token").where("a < b AND part <> part_b").select("a", "b")
+    apart = staged(placed.join(mixed, "token").select("token", "node", "n_shingles", "part"), "lists-apart")
+    other = apart.select("token", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
+    rest = apart.withColumnRenamed("node", "a").join(other, "token").where(
+        f"a < b AND part <> part_b AND least(n_shingles, n_b) * 100 >= greatest(n_shingles, n_b) * {SIMILAR_PERCENT}"
+    ).select("a", "b")
     known = star.select("a", "b").distinct()
     more = staged(linked(rest.join(known, ["a", "b"], "left_anti")), "further-links")
     if not more.isEmpty():
