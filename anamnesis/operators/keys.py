@@ -8,23 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anamnesis.session import scratch_path
+
 # Lookup tables at or below this many rows may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
-# Inputs persisted by assign_ids, released by release_cached() once written out.
-_PERSISTED: list[DataFrame] = []
-
-
-def release_cached() -> None:
-    """Unpersist the intermediate inputs kept by ``assign_ids``."""
-    while _PERSISTED:
-        _PERSISTED.pop().unpersist()
-
-
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
@@ -35,6 +26,34 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def _ranged(df: DataFrame, order_by: list, partitions: int | None) -> DataFrame:
+    """``df`` dealt into ranges of the order key, written to the shared folder and read back.
+
+    ``_part`` numbers the ranges in order and ``_position`` the rows within one.
+    Both are fixed by the written files: range boundaries come from a sample, so
+    computing them again could place rows differently.
+    """
+    spark = df.sparkSession
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = (
+        df.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    )
+    path = scratch_path(spark, "ranges")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
+def _with_earlier(ranged: DataFrame, **sums: Column) -> DataFrame:
+    """``ranged`` with, for each sum, its value over all earlier ranges; one row per range is broadcast."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part").agg(*[value.alias(name) for name, value in sums.items()])
+    offsets = totals.select("_part", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums])
+    return ranged.join(F.broadcast(offsets), "_part")
+
+
 def assign_ids(df: DataFrame, order_by: list, name: str = "id", start: int = 0,
                partitions: int | None = None) -> DataFrame:
     """Gap-free row numbers ``start, start + 1, ...`` in ascending ``order_by`` order.
@@ -43,31 +62,11 @@ def assign_ids(df: DataFrame, order_by: list, name: str = "id", start: int = 0,
     rows into one task, so instead rows are range-partitioned on the order key
     (hot values of a leading column are split across partitions by the later
     columns), sorted inside each partition, and numbered by their position
-    plus the number of rows in all earlier partitions. Only one count per
-    partition reaches the driver. The partitioned rows are persisted so both
-    passes read the same data; ids are deterministic on rerun.
+    plus the number of rows in all earlier partitions. Ids are deterministic on rerun.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (
-        df.repartitionByRange(n_parts, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    _PERSISTED.append(ranged)
-    counts = {r["_part"]: r["n"] for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], start
-    for p in range(max(counts.keys(), default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset_col = (F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
-                  if offsets else F.lit(start).cast("bigint"))
-    local_pos = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    out_cols = [c for c in df.columns if c != name]
-    return ranged.select((offset_col + local_pos).alias(name), *out_cols)
+    numbered = _with_earlier(_ranged(df, order_by, partitions), _before=F.count(F.lit(1)))
+    return numbered.select((F.col("_before") + F.col("_position") + start).cast("bigint").alias(name),
+                           *[c for c in df.columns if c != name])
 
 
 def upsert(target: DataFrame | None, source: DataFrame, key: list[str], order_by: str) -> DataFrame:
@@ -111,27 +110,9 @@ def running_totals(df: DataFrame, order_by: list, columns: list[str], suffix: st
     """Inclusive running sums of ``columns`` in ascending ``order_by`` order (unique per row).
 
     Like ``assign_ids``: rows are range-partitioned on the order key, summed
-    within each range, and shifted by the totals of all earlier ranges, of
-    which only one row per partition reaches the driver.
+    within each range, and shifted by the totals of all earlier ranges.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(n_parts, *cols).withColumn("_part", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    _PERSISTED.append(ranged)
-    totals = {r["_part"]: r for r in ranged.groupBy("_part").agg(
-        *[F.sum(c).alias(c) for c in columns]).collect()}
-    offsets = {c: [] for c in columns}
-    running = {c: 0 for c in columns}
-    for p in range(max(totals.keys(), default=-1) + 1):
-        for c in columns:
-            offsets[c].append(running[c])
-            running[c] += (totals[p][c] or 0) if p in totals else 0
-    window = Window.partitionBy("_part").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = ranged
-    for c in columns:
-        offset = (F.element_at(F.array(*[F.lit(o) for o in offsets[c]]), F.col("_part") + 1)
-                  if offsets[c] else F.lit(0))
-        out = out.withColumn(f"{c}{suffix}", F.sum(c).over(window) + offset)
-    return out.drop("_part")
+    shifted = _with_earlier(_ranged(df, order_by, partitions), **{f"_before_{c}": F.sum(c) for c in columns})
+    window = Window.partitionBy("_part").orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return shifted.select(*df.columns, *[
+        (F.sum(c).over(window) + F.col(f"_before_{c}")).alias(f"{c}{suffix}") for c in columns])

@@ -11,18 +11,34 @@ later scans prune columns and push filters down.
 from __future__ import annotations
 
 import os
+import re
 import threading
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anamnesis.operators.keys import release_cached
 from anamnesis.session import checkpoint_root
 from anamnesis.sources.tables import read_table
 
 _LOCK = threading.RLock()
-_STORES: dict[tuple[str, str], "StageStore"] = {}
+_STORES: dict[tuple, "StageStore"] = {}
+
+
+def location(path: str) -> str:
+    """An absolute path; one with a scheme, such as hdfs://, stays as it is."""
+    return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+
+
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of change of every table file of a folder, on whatever storage it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for table in files.listStatus(path):
+        for file in files.listStatus(table.getPath()) if table.isDirectory() else [table]:
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
 
 
 class StageStore:
@@ -30,7 +46,7 @@ class StageStore:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = os.path.abspath(data_dir)
+        self.data_dir = location(data_dir)
         self.root = os.path.join(checkpoint_root(spark), "anamnesis-stages", uuid.uuid4().hex)
         self._paths: dict[str, str] = {}
         self._small: dict[str, object] = {}
@@ -52,7 +68,6 @@ class StageStore:
                     build().write.mode("overwrite").parquet(path)
                 finally:
                     sc.setJobDescription(previous)
-                release_cached()
                 self._paths[name] = path
         return self.spark.read.parquet(path)
 
@@ -65,8 +80,9 @@ class StageStore:
 
 
 def store_for(spark: SparkSession, data_dir: str) -> StageStore:
-    """The stage store of ``data_dir`` in the current Spark application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The stage store of ``data_dir`` in the current Spark application, a new one once its tables have changed."""
+    data_dir = location(data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir))
     with _LOCK:
         store = _STORES.get(key)
         if store is None:
