@@ -69,7 +69,7 @@ def test_mix_meets_targets_and_takes_whole_documents(make_docs):
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     for source in order:
         rows = [plan[i] for i in range(600) if sources[i] == source]
-        assert {(r.source_size, r.target) for r in rows} == {(sizes[source], pytest.approx(targets[source]))}
+        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(targets[source])) for r in rows)
         assert sum(r.taken for r in rows) == pytest.approx(targets[source], abs=mixing.BLOCK_WORDS)
         assert sum(r.taken % max(r.size, 1) > 0 for r in rows) <= 2 * (1 + sizes[source] // mixing.SHARD_WORDS)
     assert all(r.taken <= 3 * r.size for r in plan.values())
