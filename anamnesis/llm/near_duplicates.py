@@ -4,13 +4,20 @@ Each document is a query against inverted lists (T-occurrence search). To reach
 the required overlap a partner must occur in T of the query's lists, so up to
 T - 1 lists may be set aside: the longest ones, such as those of a passage that
 thousands of documents share. Only the short lists are merged for candidates;
-the long ones are then probed for each candidate (DivideSkip).
-
-The lists hold the smallest SKETCH shingle hashes of each document, a random
-sample of its shingles. Of a pair at similarity 0.8, each of the union's
-smallest hashes is shared with probability 0.8; that fewer than OVERLAP of
-SKETCH are shared happens to one such pair in 10**10. Every candidate pair is
-then decided exactly on all shingles of both texts.
+all shingles of a candidate are then looked up by binary search (DivideSkip).
+
+T depends on both sizes. Lists are ordered by length, the same way for every
+document, so the shingles that two documents share all come after the first
+list they meet in. A pair is a candidate only where enough shingles are left
+from there on. That keeps apart the many texts that resemble each other but
+fall short of the threshold: they differ in their rare shingles, and what they
+share lies in long lists.
+
+Most documents have no partner. To spare their shingles the shuffle, a first
+pass looks at the SKETCH smallest shingle hashes of each document, a random
+sample. Of a pair at similarity 0.8, each of the union's smallest hashes is
+shared with probability 0.8; that fewer than OVERLAP of SKETCH are shared
+happens to one such pair in 10**10.
 """
 
 from __future__ import annotations
@@ -66,16 +73,30 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _lists_in_common(size: str) -> Column:
-    """T: in how many lists of a document with so many shingles a partner must occur.
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
+            tokens = np.frombuffer(shingles, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([node] * len(tokens), pa.int64()), pa.array(tokens, pa.int64())], ["node", "token"])
+
+
+def _sketch_overlap(size: str) -> Column:
+    """How many sketch hashes a document with so many shingles shares with any partner.
 
     Documents of up to 80 % of SKETCH shingles, and all their partners, have
-    every shingle in the lists; there T is the exact bound.
+    every shingle in the sketch; there the bound is exact.
     """
     exact = F.ceil(F.col(size) * SIMILAR_PERCENT / 100)
     return F.when(F.col(size) * 100 <= SKETCH * SIMILAR_PERCENT, exact).otherwise(F.lit(OVERLAP).cast("long"))
 
 
+def _can_be_similar(a: str, b: str) -> Column:
+    """Whether two members (n_shingles, left) of a list have enough shingles left in it and in longer lists."""
+    return F.expr(f"least({a}.left, {b}.left) * {100 + SIMILAR_PERCENT}"
+                  f" >= ({a}.n_shingles + {b}.n_shingles) * {SIMILAR_PERCENT}")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` of the links (a, b): ``component``, the smallest node it is connected with.
 
@@ -113,57 +134,51 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = staged(sets.where("n_shingles > 0").groupBy(*key)
                    .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")), "shingle-nodes")
 
-    # Lists of one document hold no partner. The rest are ordered by length; the longest T - 1 are set aside.
-    listed = nodes.select("node", F.explode("sketch").alias("token"))
-    lengths = listed.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    short = (listed.join(lengths, "token").groupBy("node")
-             .agg(F.array_sort(F.collect_list(F.struct("length", "token"))).alias("lists"))
-             .join(nodes, "node")
-             .withColumn("aside", _lists_in_common("n_shingles") - 1)
-             .where("size(lists) > aside")
-             .withColumn("shared", F.aggregate("lists", F.lit(0).cast("long"), lambda n, x: n + x["length"]))
-             .select("node", "n_shingles", "shared",
-                     F.explode(F.expr("slice(lists, 1, cast(size(lists) - aside AS int))")).alias("list"))
-             .select("node", "n_shingles", "shared", F.col("list.token").alias("token")))
-    short = staged(short, "short-lists")
-    involved = short.select(F.col("node").alias("doc_id")).distinct()
+    listed = nodes.select("node", "n_shingles", F.explode("sketch").alias("token"))
+    repeated = listed.groupBy("token").count().where("count > 1").select("token")
+    involved = (listed.join(repeated, "token").groupBy("node", "n_shingles").count()
+                .where(F.col("count") >= _sketch_overlap("n_shingles")).select(F.col("node").alias("doc_id")))
     full = staged(texts.join(involved, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles binary"),
                   "shingle-sets")
 
+    # Lists of one document hold no partner. The rest are ordered by length, and the longest T - 1 are set aside.
+    postings = full.mapInArrow(_shingle_rows, "node long, token long")
+    lengths = postings.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    ordered = (postings.join(lengths, "token").groupBy("node")
+               .agg(F.array_sort(F.collect_list(F.struct("length", "token"))).alias("lists"),
+                    F.sum("length").alias("shared"))
+               .join(nodes.select("node", "n_shingles"), "node"))
+    short = staged(ordered.select("node", "n_shingles", "shared", F.size("lists").alias("shareable"),
+                                  F.posexplode("lists").alias("place", "list"))
+                   .withColumn("left", F.col("shareable") - F.col("place"))
+                   .where(f"left * 100 >= n_shingles * {SIMILAR_PERCENT}")
+                   .select("list.token", F.struct("node", "n_shingles", "left", "shared").alias("member")), "short-lists")
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the candidate pairs (a, b) that are similar: by their sketches, then on all shingles."""
-        def both(pairs: DataFrame, table: DataFrame, column: str, names: tuple[str, str]) -> DataFrame:
-            for end, name in zip("ab", names):
-                pairs = pairs.join(table.select(F.col("node").alias(end), F.col(column).alias(name)), end)
-            return pairs
-
-        near = both(pairs.distinct(), nodes.withColumn("s", F.struct("sketch", "n_shingles")), "s", ("s_a", "s_b"))
-        need = F.greatest(_lists_in_common("s_a.n_shingles"), _lists_in_common("s_b.n_shingles"))
-        sizes = F.least("s_a.n_shingles", "s_b.n_shingles") * 100 >= F.greatest(
-            "s_a.n_shingles", "s_b.n_shingles") * SIMILAR_PERCENT
-        near = near.where(sizes & (F.size(F.array_intersect("s_a.sketch", "s_b.sketch")) >= need)).select("a", "b")
-        return both(near, full, "shingles", ("set_a", "set_b")).select("a", "b", "set_a", "set_b").mapInArrow(
-            _similar, "a long, b long")
+        """Those of the candidate pairs (a, b) that are similar, decided on all shingles of both."""
+        for end in "ab":
+            pairs = pairs.join(full.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")), end)
+        return pairs.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long")
 
     # First compare each list's members with one of them only, the one that shares most shingles with others: of a
     # group of copies that is the text they were made from, or the nearest to it. That joins most of a large group.
-    hubs = short.groupBy("token").agg(F.max(F.struct("shared", "node"))["node"].alias("hub"))
-    star = short.join(hubs, "token").where("node <> hub").select(
-        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    hubs = short.groupBy("token").agg(F.max_by("member", F.struct("member.shared", "member.node")).alias("hub"))
+    star = staged(short.join(hubs, "token").where((F.col("member.node") != F.col("hub.node")) & _can_be_similar("member", "hub"))
+                  .select(F.least("member.node", "hub.node").alias("a"), F.greatest("member.node", "hub.node").alias("b"))
+                  .distinct(), "first-pairs")
     links = staged(linked(star), "first-links")
     groups = connected_components(links)
 
     # Then every pair that shares a short list and is not connected yet.
-    placed = short.join(groups, "node", "left").select(
-        "token", "node", "n_shingles", F.coalesce("component", "node").alias("part"))
+    placed = short.join(groups, F.col("member.node") == F.col("node"), "left").select(
+        "token", "member", F.coalesce("component", "member.node").alias("part"))
     mixed = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = staged(placed.join(mixed, "token").select("token", "node", "n_shingles", "part"), "lists-apart")
-    other = apart.select("token", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
-    rest = apart.withColumnRenamed("node", "a").join(other, "token").where(
-        f"a < b AND part <> part_b AND least(n_shingles, n_b) * 100 >= greatest(n_shingles, n_b) * {SIMILAR_PERCENT}"
-    ).select("a", "b")
-    known = star.select("a", "b").distinct()
-    more = staged(linked(rest.join(known, ["a", "b"], "left_anti")), "further-links")
+    apart = staged(placed.join(mixed, "token").select("token", "member", "part"), "lists-apart")
+    other = apart.select("token", F.col("member").alias("partner"), F.col("part").alias("partner_part"))
+    rest = (apart.join(other, "token")
+            .where(F.expr("member.node < partner.node AND part <> partner_part") & _can_be_similar("member", "partner"))
+            .select(F.col("member.node").alias("a"), F.col("partner.node").alias("b")).distinct())
+    more = staged(linked(rest.join(star, ["a", "b"], "left_anti")), "further-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
