@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ from anamnesis.session import scratch_path
 END_ID = 2
 #: A shard is closed after the document that brings it to this many ids.
 SHARD_TOKENS = 1 << 20
+#: Words whose ids a Python worker keeps at hand before it starts afresh.
+HELD_WORDS = 2_000_000
+#: Bytes of text whose new words go to the library in one call.
+CALL_BYTES = 1_000_000
 
 _BIT_COUNTS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1).astype(np.int64)
 _FILE = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -124,24 +129,30 @@ class WordEncoder:
         self.library.no_padding()
         self.held: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of the text as little-endian unsigned 32-bit integers."""
-        words, held = text.split(), self.held
-        try:
-            return b"".join([held[w] for w in words])
-        except KeyError:
-            if len(held) > 2_000_000:
-                held.clear()
-            missing = list({w for w in words if w not in held})
-            for word, found in zip(missing, self.library.encode_batch(
-                    [w.decode() for w in missing], add_special_tokens=False)):
-                held[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join([held[w] for w in words])
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        held, split, size = self.held, [], 0
+        for k, text in enumerate(texts):
+            split.append(text.split())
+            size += len(text)
+            if size >= CALL_BYTES or k == len(texts) - 1:
+                self._learn(list(set().union(*split).difference(held)))
+                for words in split:
+                    yield b"".join(map(held.__getitem__, words))
+                split, size = [], 0
+                if len(held) > HELD_WORDS:
+                    held.clear()
+
+    def _learn(self, words: list[bytes]) -> None:
+        for word, found in zip(words, self.library.encode_batch_fast(
+                [w.decode() for w in words], add_special_tokens=False)):
+            self.held[word] = array("I", found.ids).tobytes()
 
 
 @functools.cache
 def encoder_for(path: str) -> WordEncoder:
     """The encoder of this Python worker, whose words serve all tasks that it runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a Python worker of its own
     return WordEncoder(path)
 
 
@@ -168,8 +179,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                 ["part", "seq", "n_tokens", "doc_ids", "lengths", "planes"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                texts.append(encoder.encode(text.as_py()) + end)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                texts.append(ids + end)
                 doc_ids.append(doc_id)
                 size += len(texts[-1]) // 4
                 if size >= shard_tokens:
