@@ -14,7 +14,7 @@ from anamnesis.operators.cooccurrence import MAX_DENSE_ITEMS, pair_counts
 from anamnesis.operators.keys import broadcast_bounded
 from anamnesis.plans.cases import current_cases
 from anamnesis.plans.normalize import answers, conditions, diagnoses, pathology_conditions, questions
-from anamnesis.plans.profiles import DEMOGRAPHICS, answered_questions, without_unanswered
+from anamnesis.plans.profiles import DEMOGRAPHICS, answered_questions, profiles, question_columns, without_unanswered
 from anamnesis.plans.store import StageStore, store_for
 
 
@@ -179,3 +179,50 @@ def initial_evidence_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.groupBy("pathology").agg(
         F.count(F.lit(1)).alias("cases"), F.count(F.when(listed, 1)).alias("listed")).select(
         "pathology", "cases", "listed", (F.col("listed") / F.col("cases")).alias("share"))
+
+
+# ---------------------------------------------------------------- information gain
+
+def information_gain(profs: DataFrame, question_texts: DataFrame) -> DataFrame:
+    """Per question: distinct answers, answering profiles, and what the answer tells about the pathology in bits.
+
+    Profiles hold no '0' answers, so those are counted as what is left of each
+    pathology. A pathology none of whose profiles answered the question adds
+    n_p / n * log2(n / n_0), which needs only the sum of their n_p.
+    """
+    labelled = profs.where(F.col("pathology").isNotNull())
+    n = F.lit(labelled.count())
+    classes = labelled.groupBy("pathology").agg(F.count(F.lit(1)).alias("n_p"))
+    entropy = F.lit(classes.agg(-F.sum(F.col("n_p") / n * F.log2(F.col("n_p") / n))).first()[0])
+    pairs = (labelled.select("pathology", F.explode("answers").alias("qa"))
+             .groupBy("pathology", "qa.question", "qa.answer").agg(F.count(F.lit(1)).alias("n_ap"))
+             .join(broadcast_bounded(classes), on="pathology"))
+
+    def term(both, answer):
+        return F.when(both > 0, both / n * F.log2(n * both / (answer * F.col("n_p")))).otherwise(0.0)
+
+    n_a = F.sum("n_ap").over(Window.partitionBy("question", "answer"))
+    given = pairs.withColumn("part", term(F.col("n_ap"), n_a))
+    answered = F.sum("n_given").over(Window.partitionBy("question"))
+    by_class = given.groupBy("question", "pathology", "n_p").agg(
+        F.sum("n_ap").alias("n_given"), F.sum("part").alias("part"))
+    left = by_class.withColumn("n_0", n - answered).withColumn(
+        "part", F.col("part") + term(F.col("n_p") - F.col("n_given"), F.col("n_0")))
+    sums = left.groupBy("question", "n_0").agg(F.sum("part").alias("part"), F.sum("n_p").alias("seen"))
+    silent = F.when(F.col("n_0") > 0, (n - F.col("seen")) / n * F.log2(n / F.col("n_0"))).otherwise(0.0)
+    levels = given.groupBy("question").agg(F.count_distinct("answer").alias("given_levels"))
+    rows = question_texts.select("question").join(
+        sums.select("question", "n_0", F.greatest(F.col("part") + silent, F.lit(0.0)).alias("gain")).join(levels, "question"),
+        on="question", how="left")
+    unanswered = F.coalesce(F.col("n_0"), n)
+    gain = F.coalesce(F.col("gain"), F.lit(0.0))
+    return rows.select(
+        "question", (F.coalesce("given_levels", F.lit(0)) + (unanswered > 0).cast("int")).cast("bigint").alias("levels"),
+        (n - unanswered).cast("bigint").alias("answered"), gain.alias("gain"),
+        F.when(entropy > 0, gain / entropy).alias("gain_share"))
+
+
+def question_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each question tells about the pathology, to shorten the questionnaire and choose features."""
+    store = store_for(spark, data_dir)
+    return information_gain(profiles(store), question_columns(store))

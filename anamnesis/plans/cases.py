@@ -7,7 +7,7 @@ greatest ``delivered_at`` is the current one and exact repeats collapse into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anamnesis.functions import keyed_uniform, parse_list, slug
@@ -44,6 +44,29 @@ def merge_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_cases(store_for(spark, data_dir))
 
 
+def version_history(case_rows: DataFrame) -> DataFrame:
+    """Every delivered version of each line, from when until when it was valid, and the columns it changed.
+
+    Versions are numbered from 1 by delivery; repeats of a delivery count once.
+    The current version has no end. ``changed`` compares with the version
+    before, exactly; two nulls are equal.
+    """
+    fields = sorted(c for c in CASE_COLUMNS if c != "delivered_at")
+    line = Window.partitionBy("source_file", "line_no").orderBy("delivered_at")
+    versions = case_rows.dropDuplicates(["source_file", "line_no", "delivered_at"]).select(
+        "*", F.row_number().over(line).alias("version"), F.lead("delivered_at").over(line).alias("valid_to"),
+        F.lag(F.struct(*fields)).over(line).alias("_before"))
+    changed = F.array_compact(F.array(*[
+        F.when((F.col("version") > 1) & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in fields]))
+    return versions.select("source_file", "line_no", "version", F.col("delivered_at").alias("valid_from"), "valid_to",
+                           "age", "sex", "pathology", "evidences", "initial_evidence", changed.alias("changed"))
+
+
+def case_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of all delivered lines, so that the cases of any earlier day can be rebuilt."""
+    return version_history(store_for(spark, data_dir).table("case_rows"))
+
+
 def case_validation(cases: DataFrame, pathology_catalog: DataFrame, conditions: DataFrame,
                     token_rejects: DataFrame) -> DataFrame:
     """(case_id, reason) for every load rule a current case breaks.

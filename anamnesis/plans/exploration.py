@@ -136,6 +136,15 @@ def age_box_stats_by_severity_of(profs: DataFrame) -> DataFrame:
                         F.col("outliers").cast("bigint"))
 
 
+def age_box_stats_by_pathology_of(profs: DataFrame) -> DataFrame:
+    """Box statistics of age for the pathologies among the five oldest of some age band, over all their profiles."""
+    standing_out = top5_pathologies_by_median_age_of(profs).select("pathology").distinct()
+    stats = box_stats(profs.where(_valid_age()).join(standing_out, on="pathology", how="left_semi"), "pathology", "age")
+    return stats.select("pathology", F.col("profiles").cast("bigint"), "q1", "median", "q3",
+                        F.col("whisker_low").cast("int"), F.col("whisker_high").cast("int"),
+                        F.col("outliers").cast("bigint"))
+
+
 def association_matrix_of(profs: DataFrame) -> DataFrame:
     return associations(profs, ["age", "severity"], ["sex", "pathology", "initial_evidence"])
 
@@ -245,6 +254,11 @@ def age_box_stats_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_box_stats_by_severity_of(_profiles(spark, data_dir))
 
 
+def age_box_stats_by_pathology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of age for the pathologies that stand out in some age band."""
+    return age_box_stats_by_pathology_of(_profiles(spark, data_dir))
+
+
 def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-pairs association matrix of the profile columns."""
     return association_matrix_of(_profiles(spark, data_dir))

@@ -202,3 +202,36 @@ SELECT * FROM (VALUES
   ('diagnoses', (SELECT count(*) FROM diagnoses)),
   ('answers', (SELECT count(*) FROM answers))) t(table_name, rows)
 """
+
+CASE_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM case_rows),
+p AS (SELECT *, row_number() OVER w AS version, lead(delivered_at) OVER w AS valid_to, lag(age) OVER w AS age0,
+             lag(sex) OVER w AS sex0, lag(pathology) OVER w AS pathology0, lag(evidences) OVER w AS evidences0,
+             lag(initial_evidence) OVER w AS initial0
+      FROM v WINDOW w AS (PARTITION BY source_file, line_no ORDER BY delivered_at))
+SELECT source_file, line_no, version, delivered_at AS valid_from, valid_to, age, sex, pathology, evidences,
+       initial_evidence,
+       list_filter([CASE WHEN version > 1 AND age IS DISTINCT FROM age0 THEN 'age' END,
+                    CASE WHEN version > 1 AND evidences IS DISTINCT FROM evidences0 THEN 'evidences' END,
+                    CASE WHEN version > 1 AND initial_evidence IS DISTINCT FROM initial0 THEN 'initial_evidence' END,
+                    CASE WHEN version > 1 AND pathology IS DISTINCT FROM pathology0 THEN 'pathology' END,
+                    CASE WHEN version > 1 AND sex IS DISTINCT FROM sex0 THEN 'sex' END],
+                   lambda x: x IS NOT NULL) AS changed
+FROM p
+"""
+
+STRICT_LOOKUP_REPORT_SQL = NORMALIZED_CTES + r"""
+, wanted AS (
+  SELECT 'listed_condition' AS lookup, lower(replace(key, ' ', '_')) AS value FROM listed
+  UNION ALL SELECT 'question_condition', lower(evidence_key) FROM evidence_catalog
+  UNION ALL SELECT 'parent_condition', lower(regexp_replace(replace(replace(code_question, ', ', '_'), ' ', '_'),
+                                                            '^\s+|\s+$', '', 'g')) FROM evidence_catalog
+  UNION ALL SELECT 'option_question', upper(question_en) FROM evidence_catalog
+  UNION ALL SELECT 'initial_condition', lower(replace(initial_evidence, ' ', '_')) FROM cur)
+SELECT * FROM (
+  SELECT lookup, value, count(*) AS uses,
+         CASE WHEN lookup = 'option_question' THEN (SELECT count(*) FROM questions q WHERE q.text = w.value)
+              ELSE (SELECT count(*) FROM conditions c WHERE c.slug = w.value) END AS matches
+  FROM wanted w GROUP BY lookup, value)
+WHERE matches <> 1
+"""

@@ -204,3 +204,33 @@ SELECT q.severity, q.profiles, q.q1, q.median, q.q3,
 FROM q JOIN base b ON b.severity = q.severity
 GROUP BY q.severity, q.profiles, q.q1, q.median, q.q3
 """
+
+AGE_BOX_STATS_BY_PATHOLOGY_SQL = PROFILE_CTES + """
+, base AS (SELECT pathology, age FROM profiles WHERE age BETWEEN 0 AND 120 AND pathology IS NOT NULL),
+m AS (SELECT pathology, floor(age / 5) AS band, quantile_cont(age, 0.5) AS median_age FROM base GROUP BY 1, 2),
+top AS (SELECT pathology FROM m QUALIFY row_number() OVER (PARTITION BY band ORDER BY median_age DESC, pathology) <= 5),
+q AS (SELECT pathology, count(*) AS profiles, quantile_cont(age, 0.25) AS q1, quantile_cont(age, 0.5) AS median,
+             quantile_cont(age, 0.75) AS q3 FROM base WHERE pathology IN (SELECT pathology FROM top) GROUP BY pathology),
+b AS (SELECT q.*, base.age, base.age BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+      FROM q JOIN base USING (pathology))
+SELECT pathology, profiles, q1, median, q3, min(age) FILTER (WHERE inside) AS whisker_low,
+       max(age) FILTER (WHERE inside) AS whisker_high, count(*) FILTER (WHERE NOT inside) AS outliers
+FROM b GROUP BY pathology, profiles, q1, median, q3
+"""
+
+QUESTION_INFORMATION_GAIN_SQL = PROFILE_CTES + """
+, lab AS (SELECT row_number() OVER () AS id, pathology, answers FROM profiles WHERE pathology IS NOT NULL),
+given AS (SELECT id, a.question AS question, a.answer AS answer FROM (SELECT id, unnest(answers) AS a FROM lab)),
+filled AS (SELECT c.question, l.pathology, coalesce(g.answer, '0') AS answer
+           FROM question_cols c CROSS JOIN lab l LEFT JOIN given g ON g.id = l.id AND g.question = c.question),
+n AS (SELECT count(*) AS n FROM lab),
+np AS (SELECT pathology, count(*) AS np FROM lab GROUP BY pathology),
+nap AS (SELECT question, answer, pathology, count(*) AS nap FROM filled GROUP BY ALL),
+na AS (SELECT question, answer, sum(nap) AS na FROM nap GROUP BY ALL),
+h AS (SELECT -sum(np / n * log2(np / n)) AS h FROM np, n),
+g AS (SELECT question, count(DISTINCT answer) AS levels,
+             CAST(coalesce(sum(nap) FILTER (WHERE answer <> '0'), 0) AS BIGINT) AS answered,
+             sum(nap / n * log2(n * nap / (na * np))) AS gain
+      FROM nap JOIN na USING (question, answer) JOIN np USING (pathology), n GROUP BY question)
+SELECT question, levels, answered, abs(gain) AS gain, CASE WHEN h > 0 THEN abs(gain) / h END AS gain_share FROM g, h
+"""

@@ -16,9 +16,14 @@ from anamnesis.sources.tables import CASE_ROWS_SCHEMA
 BATCH_COLUMN = "batch_id"
 
 
-def case_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Case-row files under ``path`` (a folder or one file) as a stream, with the declared schema."""
-    reader = spark.readStream.schema(CASE_ROWS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def case_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Case-row files under ``path`` (a folder or one file) as a stream, with the declared schema.
+
+    A micro-batch takes all files that have arrived, or ``files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(CASE_ROWS_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         # A single file is read through a one-name glob: the stream source needs a folder otherwise.
         path = os.path.join(os.path.dirname(os.path.abspath(path)), "{" + os.path.basename(path) + "}")

@@ -8,7 +8,7 @@ import pandas as pd
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):

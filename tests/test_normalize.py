@@ -2,7 +2,7 @@
 
 import pytest
 
-from anamnesis.plans import cases, normalize
+from anamnesis.plans import cases, integrity, normalize
 from anamnesis.plans import normalize_sql as sql
 from tests.oracle import assert_same
 
@@ -22,6 +22,8 @@ CASES = [
     (cases.unmatched_pathology_names, sql.UNMATCHED_PATHOLOGY_NAMES_SQL),
     (cases.keyed_case_sample, sql.KEYED_CASE_SAMPLE_SQL),
     (normalize.normalize_all, sql.NORMALIZE_ALL_SQL),
+    (cases.case_version_history, sql.CASE_VERSION_HISTORY_SQL),
+    (integrity.strict_lookup_report, sql.STRICT_LOOKUP_REPORT_SQL),
 ]
 
 
@@ -34,3 +36,9 @@ def test_patients_share_one_instant(spark, sf_dir, duck):
     df = normalize.load_patients(spark, sf_dir)
     assert_same(df, duck, sql.LOAD_PATIENTS_COUNT_SQL, ["patient_id", "age", "sex"])
     assert df.select("created_at", "updated_at").distinct().count() == 1
+
+
+def test_strict_lookups_name_the_failing_values(spark, odd_dir):
+    failing = integrity.strict_lookup_report(spark, odd_dir).orderBy("lookup", "value").first()
+    with pytest.raises(ValueError, match=failing["lookup"]):
+        integrity.strict_lookup_report(spark, odd_dir, strict=True)

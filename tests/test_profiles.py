@@ -2,6 +2,7 @@
 
 import pytest
 
+from anamnesis.plans import answer_analytics
 from anamnesis.plans import exploration as ex
 from anamnesis.plans import profiles as pr
 from anamnesis.plans import profiles_sql as sql
@@ -25,6 +26,8 @@ CASES = [
     (ex.median_age_by_severity_decade, sql.MEDIAN_AGE_BY_SEVERITY_DECADE_SQL),
     (ex.top5_pathologies_by_median_age, sql.TOP5_PATHOLOGIES_BY_MEDIAN_AGE_SQL),
     (ex.age_box_stats_by_severity, sql.AGE_BOX_STATS_BY_SEVERITY_SQL),
+    (ex.age_box_stats_by_pathology, sql.AGE_BOX_STATS_BY_PATHOLOGY_SQL),
+    (answer_analytics.question_information_gain, sql.QUESTION_INFORMATION_GAIN_SQL),
 ]
 
 
