@@ -4,13 +4,14 @@ The probability of a word after another one is its Good-Turing discounted share
 of what followed there in training; a word that never followed gets the freed
 mass in proportion to its own probability. The back-off weight of each history
 is the freed mass over the probability of all words not seen there, so that
-every history's probabilities add up to one.
-
-Words outside the VOCABULARY most frequent ones share one class in the bigrams;
-within the class each has a probability of its own, by its count over the whole
-corpus, and so have words never seen. Counts lie in tables partitioned by key.
-What occurs most, the vocabulary and the HOT_PAIRS commonest bigrams, is looked
-up inside the tasks that read the documents. All else is joined with the tables.
+every history's probabilities add up to one. Where the discounts free nothing,
+one occurrence more than was counted is left to the words not seen there.
+
+Every word and every bigram of the training texts has a count of its own, in
+tables that are joined by key and grow with the corpus. The CACHED_WORDS
+commonest words and, among these, the CACHED_PAIRS commonest bigrams are looked
+up inside the tasks that read the documents. That spares the joins most of their
+rows and changes no score.
 """
 
 from __future__ import annotations
@@ -20,73 +21,60 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anamnesis.llm.staging import staged
 from anamnesis.llm.words import text_bytes, word_hashes
 
-VOCABULARY = 65_535
-HOT_PAIRS = 1 << 17
+CACHED_WORDS = 65_535
+CACHED_PAIRS = 1 << 17
 #: Counts above this one are taken as they are.
 DISCOUNTED = 5
 
 #: The end of a text is a token of its own; no word has this hash.
 _END = np.uint64(1)
-_COPIES = 0  # the key under which each document counts itself
+_SPREAD = np.int64(0x1E3779B97F4A7C15)
 
 
 @dataclass
 class BackoffModel:
-    """What every task holds: totals, the vocabulary, each history's back-off weight and the commonest bigrams."""
+    """What every task holds: totals, and the commonest words and bigrams.
+
+    A word's code is its place in the cache, from 1 on, or else its hash made
+    negative. Code 0 is no word: it comes before the first word of a text.
+    """
 
     tokens: int
     types: int
     once: int
     words: np.ndarray
+    #: By code: occurrences, and the log10 back-off weight after the word.
     counts: np.ndarray
-    discounts: np.ndarray = field(default_factory=lambda: np.ones(DISCOUNTED + 1))
-    totals: np.ndarray | None = None
-    backoff: np.ndarray | None = None
-    scale: np.ndarray | None = None
+    backoff: np.ndarray = field(default_factory=lambda: np.zeros(1))
     pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     pair_gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    @property
-    def rare(self) -> int:
-        """The class of all words outside the vocabulary; the next number is the start of a text."""
-        return len(self.words)
-
     @property
     def mass(self) -> int:
+        """All occurrences, with those left to words never seen."""
         return self.tokens + self.once + 1
 
-    def probabilities(self) -> np.ndarray:
-        """Of each vocabulary word and, last, of the class of all others, seen or not."""
-        return np.append(self.counts, self.mass - self.counts.sum()) / self.mass
-
-    def rare_gain(self, counts: np.ndarray) -> np.ndarray:
-        """How much likelier a rare word of this count is than one never seen (log10)."""
-        return np.log10(counts) - np.log10(self.once + 1)
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        """The number of each word in the vocabulary, or that of the rare class."""
-        if not self.rare:
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), self.rare - 1)
-        return np.where(self.words[at] == words, at, self.rare)
-
-    def pair_keys(self, classes: np.ndarray) -> np.ndarray:
-        """A positive key for each token with the one before it."""
-        before = np.concatenate(([self.rare + 1], classes[:-1]))
-        return 1 + before * (self.rare + 2) + classes
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        keys = (words | np.uint64(1 << 63)).view(np.int64)
+        if not len(self.words):
+            return keys
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at + 1, keys)
 
-    def gains(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How much likelier a bigram seen so often is than by backing off (log10)."""
-        before, word = np.divmod(keys - 1, self.rare + 2)
-        seen = self.discounts[np.where(counts > DISCOUNTED, 0, counts)] * counts / self.totals[before]
-        return np.log10(seen * self.scale[before]) - np.log10(self.backoff[before]) - np.log10(
-            self.probabilities()[word])
+    def cached_pairs(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the bigrams are in the cache, and the places of those."""
+        if not len(self.pairs):
+            return np.zeros(len(word), bool), np.zeros(0, np.int64)
+        keys = np.where((before >= 0) & (word > 0), before * len(self.counts) + word, -1)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        found = self.pairs[at] == keys
+        return found, at[found]
 
 
 def good_turing(counts_of_counts: dict[int, int], limit: int = DISCOUNTED) -> np.ndarray:
@@ -109,89 +97,112 @@ def _sequence(text: bytes) -> np.ndarray:
     return np.append(word_hashes(text), _END)
 
 
-def _counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """How often each key occurs in the texts; tasks add up their own occurrences first."""
+def _after(codes: np.ndarray) -> np.ndarray:
+    """What comes before each word of a text."""
+    return np.concatenate((np.zeros(1, np.int64), codes[:-1]))
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word (``key``, its hash) occurs; tasks add up their own occurrences first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys_of(x) for x in batch.column("text").to_pylist()]
+            found = [_sequence(x).view(np.int64) for x in batch.column("text").to_pylist()]
             keys, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "n"])
 
     counted = text_bytes(docs).select("text").mapInArrow(count, "key long, n long")
-    return staged(counted.groupBy("key").agg(F.sum("n").alias("n")), name)
-
-
-def train(docs: DataFrame, vocabulary: int = VOCABULARY, hot_pairs: int = HOT_PAIRS) -> tuple[BackoffModel, DataFrame]:
-    """Learn from all of ``docs``: the model that tasks hold, and a table of what every other key adds.
-
-    That table has key, gain (log10 likelihood over backing off, or over a word
-    never seen), n (the word's count; 0 for bigrams).
-    """
-    spark = docs.sparkSession
-    words = _counted(docs, lambda x: _sequence(x).view(np.int64), "word-counts")
-    tokens, types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
-    top = words.orderBy(F.desc("n"), "key").limit(vocabulary).toPandas()  # at most ``vocabulary`` rows
-    top = top.assign(word=top["key"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-    model = BackoffModel(tokens, types, once, top["word"].to_numpy(np.uint64), top["n"].to_numpy(np.int64))
+    return staged(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
 
-    shared = spark.sparkContext.broadcast(model)
-    pairs = _counted(docs, lambda x: shared.value.pair_keys(shared.value.classes(_sequence(x))), "pair-counts")
-    model.discounts = good_turing(
-        {r[0]: r[1] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
-    _weigh_histories(model, pairs)
-    hot = pairs.orderBy(F.desc("n"), "key").limit(hot_pairs).toPandas().sort_values("key")  # at most ``hot_pairs``
-    model.pairs = hot["key"].to_numpy(np.int64)
-    model.pair_gains = model.gains(model.pairs, hot["n"].to_numpy(np.int64))
 
-    held = spark.sparkContext.broadcast(model)
+def _pair_counts(docs: DataFrame, model: BackoffModel) -> DataFrame:
+    """How often each word follows each other one, by their codes; tasks add up their own occurrences first."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = (batch.column(c).to_numpy() for c in ("key", "n"))
+            texts = [shared.value.codes(_sequence(x)) for x in batch.column("text").to_pylist()]
+            if not texts:
+                continue
+            before, word = np.concatenate([_after(x) for x in texts]), np.concatenate(texts)
+            order = np.argsort(before * _SPREAD + word)  # brings equal bigrams together
+            before, word = before[order], word[order]
+            first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(held.value.gains(keys, counts)), pa.array(np.zeros_like(counts))],
-                ["key", "gain", "n"])
+                [pa.array(before[first]), pa.array(word[first]), pa.array(np.diff(np.append(first, len(word))))],
+                ["before", "word", "n"])
 
-    others = words.select(_word_key(F.col("key")).alias("key"),
-                          (F.log10("n") - F.log10(F.lit(once + 1.0))).alias("gain"), "n")
-    return model, pairs.mapInArrow(value, "key long, gain double, n long").union(others)
+    counted = text_bytes(docs).select("text").mapInArrow(count, "before long, word long, n long")
+    return staged(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pair-counts")
 
 
-def _word_key(word):
-    """Word keys are negative, so that they never meet those of bigrams."""
-    return word.bitwiseOR(F.lit(-1 << 63))
+def _look_up(pairs: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """Join with a table of words. Cached words have many bigrams but few rows there, which all tasks get."""
+    cached, other = F.col(column) >= 0, F.col(column) < 0
+    return (pairs.where(cached).join(F.broadcast(table.where(cached)), column)
+            .unionByName(pairs.where(other).join(table.where(other), column)))
 
 
-def _weigh_histories(model: BackoffModel, pairs: DataFrame) -> None:
-    """Set each history's total, back-off weight and scale from the sums over what followed it."""
-    histories = model.rare + 2
-    held = pairs.sparkSession.sparkContext.broadcast((model, model.probabilities()))
+def train(docs: DataFrame, cached_words: int = CACHED_WORDS,
+          cached_pairs: int = CACHED_PAIRS) -> tuple[BackoffModel, DataFrame]:
+    """Learn from all of ``docs``: the model that tasks hold, and a table of what every other word and bigram adds.
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((4, histories))
-        own, probabilities = held.value
-        for batch in batches:
-            keys, counts = (batch.column(c).to_numpy() for c in ("key", "n"))
-            before, word = np.divmod(keys - 1, histories)
-            kept = own.discounts[np.where(counts > DISCOUNTED, 0, counts)] * counts
-            for row, weights in enumerate((counts, kept, probabilities[word], np.ones(len(keys)))):
-                sums[row] += np.bincount(before, weights, histories)
-        seen = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64())] + [pa.array(x[seen]) for x in sums],
-                                         ["before", "total", "kept", "covered", "followers"])
-
-    rows = (pairs.mapInArrow(add_up, "before long, total double, kept double, covered double, followers double")
-            .groupBy("before").agg(*[F.sum(c).alias(c) for c in ("total", "kept", "covered", "followers")])
-            .toPandas())  # a row for each vocabulary word at most
-    at = rows["before"].to_numpy(np.int64)
-    model.totals, model.backoff, model.scale = np.ones(histories), np.ones(histories), np.ones(histories)
-    total, kept, covered, followers = (rows[c].to_numpy(float) for c in ("total", "kept", "covered", "followers"))
-    model.totals[at] = total
-    # After a history that every word has followed there is nothing to back off to: its shares are scaled up to 1.
-    full = followers > model.rare
-    model.backoff[at] = np.where(full, 1.0, (1 - kept / np.maximum(total, 1)) / np.where(full, 1.0, 1 - covered))
-    model.backoff[at] = np.where(model.backoff[at] > 0, model.backoff[at], 1e-12)
-    model.scale[at] = np.where(full, total / np.maximum(kept, 1e-300), 1.0)
+    That table has before and word (codes), gain (log10) and n. For a bigram,
+    gain is its likelihood over backing off. A word is in column before, with 0
+    after it; gain is its likelihood over that of a word never seen, times the
+    back-off weight after it, and n its count (0 for bigrams).
+    """
+    spark = docs.sparkSession
+    words = _word_counts(docs)
+    tokens, types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
+    top = words.orderBy(F.desc("n"), "key").limit(cached_words).toPandas()  # at most ``cached_words`` rows
+    top = top.assign(word=top["key"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
+    model = BackoffModel(tokens, types, once, top["word"].to_numpy(np.uint64),
+                         np.append(0, top["n"].to_numpy(np.int64)))
+    pairs = _pair_counts(docs, model)
+    discounts = good_turing(
+        {r[0]: r[1] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
+
+    # Every word by its code: cached ones by their place, all by their hash.
+    other_words = words.select(F.col("key").bitwiseOR(F.lit(-1 << 63)).alias("word"), F.col("n").alias("word_n"))
+    cached = spark.createDataFrame(pa.table({"word": np.arange(len(model.counts)), "word_n": model.counts}))
+    counted = _look_up(pairs, "word", cached.union(other_words)).withColumn("kept", _discounted(F.col("n"), discounts))
+    histories = _weigh_histories(counted, model.mass)
+
+    # At most one row for each cached word, and one for the start of a text.
+    own = histories.where("before >= 0").toPandas()
+    model.backoff, freed = np.zeros(len(model.counts)), np.zeros(len(model.counts))
+    model.backoff[own["before"].to_numpy(np.int64)] = own["backoff"].to_numpy(float)
+    freed[own["before"].to_numpy(np.int64)] = own["freed"].to_numpy(float)
+    hot = (pairs.where("before >= 0 AND word > 0").orderBy(F.desc("n"), "before", "word").limit(cached_pairs)
+           .toPandas().sort_values(["before", "word"]))  # at most ``cached_pairs`` rows
+    before, word, n = (hot[c].to_numpy(np.int64) for c in ("before", "word", "n"))
+    model.pairs = before * len(model.counts) + word
+    model.pair_gains = (np.log10(discounts[np.where(n > DISCOUNTED, 0, n)] * n) - freed[before]
+                        - np.log10(model.counts[word] / model.mass))
+
+    gain = F.log10("kept") - F.col("freed") - F.log10(F.col("word_n") / model.mass)
+    followed = _look_up(counted, "before", histories.select("before", "freed")).select(
+        "before", "word", gain.alias("gain"), F.lit(0).cast("long").alias("n"))
+    alone = other_words.join(histories.where("before < 0"), F.col("word") == F.col("before"), "left").select(
+        F.col("word").alias("before"), F.lit(0).cast("long").alias("word"),
+        (F.log10("word_n") - F.log10(F.lit(once + 1.0)) + F.coalesce("backoff", F.lit(0.0))).alias("gain"),
+        F.col("word_n").alias("n"))
+    return model, followed.union(alone)
+
+
+def _discounted(n: Column, discounts: np.ndarray) -> Column:
+    place = F.when(n > DISCOUNTED, 0).otherwise(n).cast("int")
+    return n * F.get(F.array(*[F.lit(float(x)) for x in discounts]), place)
+
+
+def _weigh_histories(counted: DataFrame, mass: int) -> DataFrame:
+    """For each word that others followed: ``backoff``, its log10 back-off weight, and ``freed``, that times its total."""
+    sums = counted.groupBy("before").agg(
+        F.sum("n").alias("total"), F.sum(F.col("n") - F.col("kept")).alias("left"), F.sum("word_n").alias("covered"))
+    some = F.col("left") > 0
+    freed = F.log10(F.when(some, F.col("left")).otherwise(1.0)) - F.log10((mass - F.col("covered")) / mass)
+    total = F.col("total") + F.when(some, 0).otherwise(1)
+    return staged(sums.select("before", freed.alias("freed"), (freed - F.log10(total)).alias("backoff")), "histories")
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, table: DataFrame) -> DataFrame:
@@ -203,26 +214,20 @@ def score_texts(docs: DataFrame, model: BackoffModel, table: DataFrame) -> DataF
     rows = text_bytes(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    def look_up(text: bytes) -> tuple[np.ndarray, ...]:
-        own, words = held.value, _sequence(text)
-        classes = own.classes(words)
-        keys = own.pair_keys(classes)
-        at = np.minimum(np.searchsorted(own.pairs, keys), max(0, len(own.pairs) - 1))
-        hot = own.pairs[at] == keys if len(own.pairs) else np.zeros(len(keys), bool)
-        return words, classes, keys, at, hot
-
     def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the tasks know by themselves; other bigrams count as backed off, other words as never seen."""
         own = held.value
-        unseen = np.log10(np.append(own.counts, own.once + 1) / own.mass)
-        base, backoff = np.log10(np.append(own.counts, 0) + 1), np.log10(own.backoff)
+        never = np.log10((own.once + 1) / own.mass)
+        alone = np.append(0, np.log10(own.counts[1:] / own.mass)) + own.backoff
+        base = np.log10(own.counts + 1)
         for batch in batches:
             out = []
             for text in batch.column("text").to_pylist():
-                words, classes, keys, at, hot = look_up(text)
-                before = (keys - 1) // (own.rare + 2)
-                out.append((len(words), int((classes < own.rare).sum()), float(base[classes].sum()),
-                            float(unseen[classes].sum() + backoff[before].sum() + own.pair_gains[at[hot]].sum())))
+                codes = own.codes(_sequence(text))
+                known, (_, at) = codes[codes > 0], own.cached_pairs(_after(codes), codes)
+                out.append((len(codes), len(known), float(base[known].sum()),
+                            float(alone[0] + alone[known].sum() + never * (len(codes) - len(known))
+                                  + own.pair_gains[at].sum())))
             columns = list(zip(*out)) if out else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row")] + [pa.array(c, kind) for c, kind in zip(
@@ -230,24 +235,26 @@ def score_texts(docs: DataFrame, model: BackoffModel, table: DataFrame) -> DataF
                 ["doc_id", "row", "n_tokens", "n_known", "base", "score"])
 
     def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The keys of each text that have to be looked up in the table."""
+        """The words and bigrams of each text that have to be looked up in the table, and 0, 0 for the text itself."""
         for batch in batches:
-            found = []
+            found = [np.zeros((2, 0), np.int64)]
             for text in batch.column("text").to_pylist():
-                words, classes, keys, _, hot = look_up(text)
-                rare = (words[classes == held.value.rare] | np.uint64(1 << 63)).view(np.int64)
-                found.append(np.concatenate(([_COPIES], keys[~hot], rare)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("row").to_numpy(), [len(x) for x in found]), pa.int64()),
-                 pa.array(np.concatenate(found) if found else np.zeros(0, np.int64), pa.int64())], ["row", "key"])
-
-    spark = docs.sparkSession
-    wanted = rows.select("row", "text").mapInArrow(outside, "row long, key long")
-    itself = spark.range(1).select(F.lit(_COPIES).cast("long").alias("key"), F.lit(0.0).alias("gain"),
-                                   F.lit(0).cast("long").alias("n"))
-    added = (wanted.join(table.union(itself), "key").groupBy("row")
+                codes = held.value.codes(_sequence(text))
+                before, other = _after(codes), codes[codes < 0]
+                joined = ~held.value.cached_pairs(before, codes)[0]
+                found.append(np.stack((np.concatenate(([0], before[joined], other)),
+                                       np.concatenate(([0], codes[joined], np.zeros_like(other))))))
+            row = np.repeat(batch.column("row").to_numpy(), [x.shape[1] for x in found[1:]])
+            before, word = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (row, before, word)],
+                                             ["row", "before", "word"])
+
+    wanted = rows.select("row", "text").mapInArrow(outside, "row long, before long, word long")
+    itself = docs.sparkSession.range(1).selectExpr("0L AS before", "0L AS word", "0D AS gain", "0L AS n")
+    added = (wanted.join(table.union(itself), ["before", "word"]).groupBy("row")
              .agg(F.sum("gain").alias("gain"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-                  F.count_if(F.col("n") > 0).alias("more_known"), F.count_if(F.col("key") == _COPIES).alias("copies")))
+                  F.count_if(F.col("n") > 0).alias("more_known"),
+                  F.count_if((F.col("before") == 0) & (F.col("word") == 0)).alias("copies")))
     known = rows.mapInArrow(inside, "doc_id long, row long, n_tokens long, n_known long, base double, score double")
     per_token = F.log10(F.lit(float(model.tokens + model.types + 1)))
     return known.join(added, "row").select(

@@ -79,7 +79,7 @@ def test_model_adds_up_to_one_after_every_word(make_docs, vocabulary, hot_pairs)
     rng = np.random.default_rng(2)
     train = [" ".join(f"w{k}" for k in rng.zipf(1.5, 30) % 60) for _ in range(60)]
     model, table = language_model.train(make_docs(train), vocabulary, hot_pairs)
-    known, held = sorted({w for t in train for w in t.split()}), {r.key: r.gain for r in table.collect()}
+    known, held = sorted({w for t in train for w in t.split()}), {(r.before, r.word): (r.gain, r.n) for r in table.collect()}
     # After any beginning, the text ends or goes on with one of the known words or a new one.
     for start in ("w1 w2", "w3", "never"):
         ended = 10 ** language_model.score_texts(make_docs([start]), model, table).first().score
@@ -89,15 +89,53 @@ def test_model_adds_up_to_one_after_every_word(make_docs, vocabulary, hot_pairs)
 
 def prefix_probability(model, held, text):
     """The probability that a text begins so, from the model's own tables."""
-    hashes = word_hashes(text.encode())
-    classes = model.classes(hashes)
-    keys = model.pair_keys(classes)
-    before = (keys - 1) // (model.rare + 2)
-    unseen = np.append(model.counts, model.once + 1) / model.mass
-    score = np.log10(unseen[classes]).sum() + np.log10(model.backoff[before]).sum()
-    score += sum(held[k] for k in keys.tolist() if k in held)
-    rare = (hashes[classes == model.rare] | np.uint64(1 << 63)).view(np.int64).tolist()
-    return 10 ** (score + sum(held[k] for k in rare if k in held))
+    codes = model.codes(word_hashes(text.encode())).tolist()
+    score = 0.0
+    for before, word in zip([0, *codes], codes):
+        score += word_terms(model, held, word)[0] + word_terms(model, held, before)[1]
+        score += held.get((before, word), (0.0, 0))[0]
+    return 10 ** score
+
+
+def word_terms(model, held, code):
+    """A word's own log10 probability and the back-off weight after it."""
+    if code >= 0:
+        return np.log10(max(1, model.counts[code]) / model.mass), model.backoff[code]
+    gain, n = held.get((code, 0), (0.0, model.once + 1))
+    return np.log10(n / model.mass), gain - np.log10(n / (model.once + 1))
+
+
+@pytest.mark.parametrize("cached_words, cached_pairs", [(65_535, 1 << 17), (20, 3), (0, 0)])
+def test_scores_equal_brute_force_whatever_is_cached(make_docs, cached_words, cached_pairs):
+    rng = np.random.default_rng(7)
+    made = lambda n: [" ".join(f"w{k}" for k in rng.zipf(1.3, 40) % 300) for _ in range(n)]
+    # "rare pair" stands six times and more, but both words are outside a small cache; nothing else follows "rare".
+    train = made(50) + ["rare pair"] * 7
+    texts = made(10) + ["rare pair", "rare w1", "pair rare", "new words", "", "rare pair"]
+    ended = lambda t: [*t.split(), None]
+    words = Counter(w for t in train for w in ended(t))
+    pairs = Counter(p for t in train for p in zip(["<s>", *t.split()], ended(t)))
+    discounts = language_model.good_turing(Counter(pairs.values()))
+    once = sum(n == 1 for n in words.values()) + 1
+    mass = sum(words.values()) + once
+    followers = {}
+    for (before, word), n in pairs.items():
+        followers.setdefault(before, {})[word] = n
+
+    def probability(before, word):
+        after = followers.get(before, {})
+        kept = {w: n * discounts[n if n <= language_model.DISCOUNTED else 0] for w, n in after.items()}
+        total = sum(after.values())
+        total += total == sum(kept.values())
+        if word in after:
+            return kept[word] / total
+        free = (1 - sum(kept.values()) / total) / (1 - sum(words[w] for w in after) / mass) if after else 1
+        return free * words.get(word, once) / mass
+
+    model, table = language_model.train(make_docs(train), cached_words, cached_pairs)
+    found = {r.doc_id: r.score for r in language_model.score_texts(make_docs(texts), model, table).collect()}
+    assert found == {i: pytest.approx(sum(np.log10(probability(*p)) for p in zip(["<s>", *t.split()], ended(t))))
+                     for i, t in enumerate(texts)}
 
 
 def test_quality_is_learnt_and_constant_without_labels(spark, make_docs):
