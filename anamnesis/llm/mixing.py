@@ -72,22 +72,29 @@ def _seeded(seed: int, *columns: Column) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def _row_key() -> Column:
+    """A hash of all that the plan depends on: only rows that repeat each other share it, whatever their ids."""
+    return F.xxhash64(*[part for c in ("doc_id", "source", "text") for part in (F.col(c).isNull(), F.col(c))])
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS,
              max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
     """What the mix takes of each document.
 
-    Returns doc_id, source, size (its words), source_size, target (its
-    source's, in words), taken (words taken, repeats counted), and how they
-    are taken: ``rounds`` times the whole document, and once more the words
+    Returns doc_id, row_key (its row's), source, size (its words), source_size,
+    target (its source's, in words), taken (words taken, repeats counted), and
+    how they are taken: ``rounds`` times the whole document, and once more the words
     from ``head_from`` to ``head_to`` and from ``tail_from`` to ``tail_to``
     (0-based, end exclusive). A null text has no words; a null source is a
     source of its own, last in order. The same documents, weights and seed
     always give the same mix, however they are partitioned.
     """
     spark = docs.sparkSession
-    sized = staged(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
+    sized = staged(docs.select("doc_id", _row_key().alias("row_key"), "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
                                .cast("long").alias("size")), "mix-sizes")
 
+    name = F.coalesce("doc_id", "row_key")
+
     # One row per source comes to the driver, and later one per shard: at most MAX_SHARDS more than there are sources.
     totals = sorted(sized.groupBy("source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in totals]
@@ -99,7 +106,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
         [(r[0], r[1], t, max(1, math.ceil(r[1] / shard_words))) for r, t in zip(totals, targets)],
         "of string, source_size long, target double, shards long")
     placed = (sized.join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-              .withColumn("shard", F.pmod(_seeded(seed, F.col("doc_id")), F.col("shards"))))
+              .withColumn("shard", F.pmod(_seeded(seed, name), F.col("shards"))))
 
     found: dict[str | None, list[tuple[int, int]]] = {}
     for source, shard, words in placed.groupBy("source", "shard").agg(F.sum("size")).collect():
@@ -111,7 +118,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
             quotas.append((row[0], shard, max(1, words), min(n * block_words, max_repeats * words)))
     quota = spark.createDataFrame(quotas, "of string, of_shard long, shard_words long, quota long")
 
-    order = (Window.partitionBy("source", "shard").orderBy(_seeded(seed + 2, F.col("doc_id")), "doc_id")
+    order = (Window.partitionBy("source", "shard").orderBy(_seeded(seed + 2, name), name, "row_key")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start, words = F.col("start"), F.col("shard_words")
     extra = F.col("quota") % words
@@ -127,7 +134,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
 
     # The run may go past the last document and on from the first one.
     tail, head = within(F.col("first"), F.col("last")), within(F.lit(0), F.col("last") - words)
-    spans = laid.select("doc_id", "source", "size", "source_size", "target", "rounds",
+    spans = laid.select("doc_id", "row_key", "source", "size", "source_size", "target", "rounds",
                         head[0].alias("head_from"), head[1].alias("head_to"),
                         tail[0].alias("tail_from"), tail[1].alias("tail_to"))
     taken = (F.col("rounds") * F.col("size") + F.col("head_to") - F.col("head_from")
@@ -139,18 +146,23 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: a row for each whole or partial copy that the mix takes.
 
     A part of a text keeps its own white space. Documents without words are
-    left out. ``options`` are those of :func:`plan_mix`.
+    left out. Rows without an id, or with the same one, each take their own part. ``options`` are those of :func:`plan_mix`.
     """
     plan = plan_mix(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.expr("""
+        F.col("row_key").alias("_row"), F.expr("""
             filter(concat(transform(sequence(0, rounds), i -> struct(0L AS a, if(i < rounds, size, 0L) AS b)),
                           array(struct(tail_from AS a, tail_to AS b), struct(head_from AS a, head_to AS b))),
                    x -> x.b > x.a)""").alias("_parts"), F.col("size").alias("_size"))
+    # Rows that repeat each other share a key; the first of them takes the first of their plans, and so on.
+    plans = plan.groupBy("_row").agg(F.collect_list(F.struct("_parts", "_size")).alias("_plans"))
+    numbered = docs.withColumn("_row", _row_key()).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
     pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{_WORD}"), F.lit(0))
     text = F.when(F.expr("_part.b - _part.a = _size"), F.col("text")).otherwise(
         F.array_join(F.slice(pieces, (F.col("_part.a") + 1).cast("int"),
                              (F.col("_part.b") - F.col("_part.a")).cast("int")), ""))
-    taken = docs.join(plan, F.col("doc_id") == F.col("_id")).withColumn("_part", F.explode("_parts"))
+    taken = (numbered.join(plans, "_row").withColumn("_plan", F.get("_plans", F.col("_copy") - 1))
+             .withColumn("_size", F.col("_plan._size")).withColumn("_part", F.explode("_plan._parts")))
     return taken.withColumn("text", text).select(*docs.columns)
 
 

@@ -82,6 +82,13 @@ def test_mix_meets_targets_and_takes_whole_documents(make_docs):
     assert taken == {i: r.taken for i, r in plan.items() if r.taken}
 
 
+def test_mix_takes_rows_without_an_id_or_with_the_same_one(make_docs):
+    texts = [" ".join(f"{i}x{j}" for j in range(50)) for i in range(12)]
+    texts[8:] = [texts[8]] * 4  # rows 8 to 11 repeat each other in full
+    docs = make_docs(texts, ["one"] * 12, [None] * 4 + [5] * 4 + [9] * 4)
+    assert sorted(r.text for r in mixing.mix_documents(docs, block_words=1).collect()) == sorted(texts)
+
+
 def test_mix_of_empty_tables(make_docs):
     assert mixing.plan_mix(make_docs([])).count() == 0
     assert [r.taken for r in mixing.plan_mix(make_docs([None, " "])).collect()] == [0, 0]
