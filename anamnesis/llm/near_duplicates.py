@@ -188,9 +188,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, all columns unchanged, without those that belong to the group of a smaller doc_id."""
+    """The documents, all columns unchanged, without those that belong to the group of a smaller doc_id.
+
+    Of rows with the same doc_id and text, one stays.
+    """
     surplus = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    repeated = staged(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"),
+                      "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

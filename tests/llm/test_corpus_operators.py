@@ -54,6 +54,13 @@ def test_groups_equal_all_pairs(make_docs, copied):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == set(smallest)
 
 
+def test_one_of_several_equal_rows_is_kept(make_docs):
+    docs = make_docs(["a b c", "a b c", "other words", "d e f", "A b c"], ids=[1, 1, 1, 2, 3])
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "a b c"), (1, "other words"), (2, "d e f")]
+
+
 def test_repeated_windows_are_removed_like_brute_force(make_docs, copied):
     window = repeated_passages.WINDOW_WORDS
     texts = [words_of(t, False) for t in copied]
