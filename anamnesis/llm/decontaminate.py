@@ -155,21 +155,33 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIND
                         min_words: int = 8) -> DataFrame:
     """The documents, all their columns unchanged, in which no benchmark window occurs.
 
-    Items of fewer than ``min_words`` words are everyday phrases and condemn no document.
+    Items of fewer than ``min_words`` words may be everyday phrases. They condemn
+    a document only where one is a whole line or more than half of all its words.
     """
     kept = docs
-    for grams in benchmark_sets(benchmark, width, min_words):
-        kept = kept.mapInArrow(_clean_only(docs.sparkSession, grams), docs.schema)
+    for grams in benchmark_sets(benchmark, width):
+        kept = kept.mapInArrow(_clean_only(docs.sparkSession, grams, min(min_words, width)), docs.schema)
     return kept
 
 
-def _clean_only(spark: SparkSession, grams: NgramSet):
+def _stands_out(text: bytes, at: int, size: int) -> bool:
+    """Whether these words are a whole line, or more than half of the text."""
+    _, starts, ends = word_spans(text, LETTER_OR_DIGIT, True)
+    before = text[ends[at - 1]:starts[at]] if at else b"\n"
+    after = text[ends[at + size - 1]:starts[at + size]] if at + size < len(starts) else b"\n"
+    return 2 * size > len(starts) or all(b"\n" in gap or b"\r" in gap for gap in (before, after))
+
+
+def _clean_only(spark: SparkSession, grams: NgramSet, min_words: int):
     shared = spark.sparkContext.broadcast(grams)
 
+    def clean_text(text: bytes) -> bool:
+        return not any(size >= min_words or _stands_out(text, at, size)
+                       for at, size, _ in shared.value.occurrences(text))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [next(shared.value.occurrences((x or "").encode()), None) is None
-                     for x in batch.column("text").to_pylist()]
+            clean = [clean_text((x or "").encode()) for x in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return keep

@@ -51,6 +51,13 @@ def test_contamination_equals_brute_force(spark, make_docs, texts, block_bytes,
                                     if not brute_contamination(t, items[:2])[4]}
 
 
+def test_short_items_condemn_only_where_they_stand_out(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "of course")], "item_id int, text string")
+    texts = ["Quiz of the day\n who wrote hamlet \nA long answer follows here", "So: who wrote Hamlet?",
+             "Nobody here knows who wrote Hamlet, or when it was", "It is, of course, only\nan everyday phrase", None]
+    assert sorted(r.doc_id for r in decontaminate.remove_contaminated(make_docs(texts), benchmark).collect()) == [2, 3, 4]
+
+
 def test_contamination_of_and_by_nothing(spark, make_docs):
     nothing = spark.createDataFrame([], "item_id int, text string")
     assert decontaminate.contamination_report(make_docs(["a b", None]), nothing).agg(F.sum("n_hit")).first()[0] == 0
