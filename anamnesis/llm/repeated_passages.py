@@ -1,15 +1,14 @@
 """Remove long passages that occur more than once anywhere in the corpus.
 
-Passages are followed as paths of a de Bruijn graph over words. Its edges are
-the windows of WINDOW_WORDS words; windows in a row that share their smallest
-k-mer form one stretch, so that a text of 500 words has about forty stretches
-instead of 466 edges. Stretches are grouped by that k-mer:
+Texts are cut at minimisers: windows of WINDOW_WORDS words in a row that share
+their smallest k-mer form one stretch, so that a text of 500 words has about
+forty stretches instead of 466 windows. Stretches are grouped by that k-mer:
 
 - It occurs once: none of its windows is repeated.
-- It occurs several times, always within the same words: the path does not
-  branch there, and the whole stretch is repeated.
-- Its surroundings differ: the path branches, as at the ends of a copied
-  passage. Only there are single windows compared.
+- It occurs several times, always within the same words: the whole stretch is
+  repeated.
+- Its surroundings differ (it branches), as at the ends of a copied passage.
+  Only there are single windows compared.
 
 Stretches carry the document and position they came from, and repeated ones
 that touch or overlap there merge into one span.
