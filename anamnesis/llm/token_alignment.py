@@ -15,6 +15,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,14 @@ from anamnesis.llm.staging import staged
 HELD_WORDS = 400_000
 #: Characters of text whose new words are encoded in one call.
 CALL_CHARACTERS = 1_000_000
+#: Most possible links of a word that is aligned together with others.
+LONG_WORD = 10_000
 #: Pairs of ids whose counts are broadcast together; more pairs are looked up in several passes.
 PAIRS_AT_ONCE = 4_000_000
 
-_WORD_END = re.compile(r"(?<=\S)(?= +[^ ])")
+#: Spaces that don't simply part two words: a run of white space is encoded as a whole.
+_WIDE_SPACE = re.compile(r"  |\s \s| $")
+_WORD_END = re.compile(r"(?<=\S) (?= *[^ ])")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -63,45 +68,99 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.width = len(pieces)
         self.bytes_b = [_piece_bytes(p) for p in pieces]
+        self.lengths_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.lengths_a[list(self.bytes_a)] = [len(x) for x in self.bytes_a.values()]
+        self.lengths_b = np.array([len(x) for x in self.bytes_b])
+        self.shown = [f"{i}{mark}" for i in range(max(len(self.lengths_a), self.width)) for mark in ",|;"]
         # A piece with a space after another character would reach over the end of a word.
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.held: dict[str, tuple[bytes, bytes, bytes] | None] = {}
+        self.held: dict[str, tuple[bytes, bytes, str] | None] = {}
 
     def words(self, text: str) -> list[str]:
-        """The text behind a space, cut where a word ends."""
-        return _WORD_END.split(" " + text) if self.by_word else [" " + text]
+        """The text cut where a word ends, without the space that follows; one space also stands before the text."""
+        if not self.by_word:
+            return [text]
+        if _WIDE_SPACE.search(" " + text):
+            return _WORD_END.split(text)
+        return text.split(" ")
+
+    @staticmethod
+    def _spelled(words: list[bytes], tokens: list[list[int]], spelling: dict | list, lengths: np.ndarray) -> np.ndarray:
+        """For each word, whether its tokens spell it."""
+        flat = list(chain.from_iterable(tokens))
+        if b"".join(map(spelling.__getitem__, flat)) == b"".join(words):
+            ends = np.append(0, np.cumsum(lengths[flat]))[np.cumsum(list(map(len, tokens)))]
+            if np.array_equal(ends, np.cumsum(list(map(len, words)))):
+                return np.ones(len(words), bool)
+        return np.array([b"".join(map(spelling.__getitem__, t)) == w for w, t in zip(words, tokens)])
 
     def learn(self, words: list[str]) -> None:
-        """Align words that are not held yet."""
-        of_a = self.a.encode_batch_fast(words, add_special_tokens=False)
-        of_b = self.b.encode([w[1:] for w in words], num_threads=1)
-        for word, a, b in zip(words, of_a, of_b):
-            self.held[word] = self._align(word.encode(), a.ids, b)
+        """Align words that are not held yet.
 
-    def _align(self, word: bytes, a: list[int], b: list[int]) -> tuple[bytes, bytes, bytes] | None:
-        """Numbers (tokens of A and B, groups, links), links as pairs of code and count, and the groups as text.
-
-        None if the tokens of either vocabulary don't spell the word.
+        A word is held as its numbers (tokens of A and B, groups, links), its links
+        as pairs of code and count, and its groups as text, or as None if the tokens
+        of either vocabulary don't spell it.
         """
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != word or b"".join(parts_b) != word:
-            return None
-        groups, links, shown = 0, [], []
-        first_a = first_b = j = end_a = end_b = 0
-        for i, part in enumerate(parts_a):
-            end_a += len(part)
-            while end_b < end_a:
-                end_b += len(parts_b[j])
-                j += 1
-            if end_a == end_b:
-                of_a, of_b = a[first_a:i + 1], b[first_b:j]
-                first_a, first_b, groups = i + 1, j, groups + 1
-                shown.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
-                for x, n in Counter(of_a).items() if len(of_a) > 1 else ((of_a[0], 1),):
-                    for y, m in Counter(of_b).items() if len(of_b) > 1 else ((of_b[0], 1),):
-                        links += (x * self.width + y, n * m)
+        if not words:
+            return
+        spaced = [" " + w for w in words]
+        of_a = [x.ids for x in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        of_b = self.b.encode(words, num_threads=1)
+        spaced = [w.encode() for w in spaced]
+        spelled = (self._spelled(spaced, of_a, self.bytes_a, self.lengths_a)
+                   & self._spelled(spaced, of_b, self.bytes_b, self.lengths_b))
+        long = np.array([len(a) * len(b) > LONG_WORD for a, b in zip(of_a, of_b)])
+        for k in np.flatnonzero(~spelled | long):
+            self.held[words[k]] = self._align_long(of_a[k], of_b[k]) if spelled[k] else None
+        many = np.flatnonzero(spelled & ~long)
+        if len(many) == len(words):
+            self._align_many(words, of_a, of_b)
+        elif len(many):
+            self._align_many(*([x[k] for k in many] for x in (words, of_a, of_b)))
+
+    def _align_long(self, a: list[int], b: list[int]) -> tuple[bytes, bytes, str]:
+        """One word, whose groups may be so long that equal links are counted before they are written out."""
+        ends_a, ends_b = (np.cumsum(lengths[x]) for lengths, x in ((self.lengths_a, a), (self.lengths_b, b)))
+        links, shown, i, j, groups = [], [], 0, 0, 0
+        for end in np.intersect1d(ends_a, ends_b):
+            next_i, next_j = np.searchsorted(ends_a, end) + 1, np.searchsorted(ends_b, end) + 1
+            shown.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))};")
+            counts = Counter(a[i:next_i]), Counter(b[j:next_j])
+            for x, n in counts[0].items():
+                for y, m in counts[1].items():
+                    links += (x * self.width + y, n * m)
+            i, j, groups = next_i, next_j, groups + 1
         return (array("q", (len(a), len(b), groups, sum(links[1::2]))).tobytes(), array("q", links).tobytes(),
-                ";".join(shown).encode())
+                "".join(shown))
+
+    def _align_many(self, words: list[str], of_a: list[list[int]], of_b: list[list[int]]) -> None:
+        """Many short words at once, laid end to end."""
+        count_a, count_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (of_a, of_b))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, int(n.sum())) for x, n in ((of_a, count_a), (of_b, count_b)))
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        to_a, to_b = (np.cumsum(np.bincount(x)) for x in (group_a, group_b))  # where the tokens of each group end
+        from_b = np.append(0, to_b[:-1])
+        # Every token of A is linked with all tokens of B in its group.
+        linked = (to_b - from_b)[group_a]
+        to_link = np.cumsum(linked)
+        partner = np.arange(to_link[-1]) + np.repeat(from_b[group_a] - to_link + linked, linked)
+        links = np.ones((len(partner), 2), np.int64)
+        links[:, 0] = np.repeat(a, linked) * self.width + b[partner]
+        # Each group is shown as its tokens of A, then those of B.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + from_b[group_a]] = 3 * a + (np.arange(len(a)) == to_a[group_a] - 1)
+        order[np.arange(len(b)) + to_a[group_b]] = 3 * b + 2 * (np.arange(len(b)) == to_b[group_b] - 1)
+        shown = list(map(self.shown.__getitem__, order.tolist()))
+        last = np.cumsum(count_a) - 1
+        ends = np.stack([np.cumsum(count_a), np.cumsum(count_b), group_a[last] + 1, to_link[last]], axis=1)
+        numbers, links = np.diff(ends, axis=0, prepend=0).tobytes(), links.tobytes()
+        link = token = 0
+        for k, (word, next_link, next_token) in enumerate(zip(words, ends[:, 3].tolist(), (ends[:, 0] + ends[:, 1]).tolist())):
+            self.held[word] = (numbers[32 * k:32 * k + 32], links[16 * link:16 * next_link],
+                               "".join(shown[token:next_token]))
+            link, token = next_link, next_token
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray] | None]:
         """For each text its four numbers, the digest of its groups, the codes of its links and their counts."""
@@ -128,7 +187,7 @@ class Aligner:
             pairs = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2)
             codes, at = np.unique(pairs[:, 0], return_inverse=True)
             counts = np.bincount(at, pairs[:, 1]).astype(np.int64)
-            yield *map(int, totals), hashlib.sha256(b";".join(shown)).hexdigest(), codes, counts
+            yield *map(int, totals), hashlib.sha256("".join(shown)[:-1].encode()).hexdigest(), codes, counts
 
 
 @functools.cache

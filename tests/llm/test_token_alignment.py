@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -54,10 +55,24 @@ def expected(texts):
                hashlib.sha256(shown.encode()).hexdigest() if groups else "")
 
 
+def test_long_words_align_as_short_ones():
+    aligner = token_alignment.aligner_for(*_PATHS)
+    words = ["zebra", "ununununun", "'tis…", "é日本語x", "aaaaaaaaaaaaaaaaaaaaaaaaaaa"]
+    aligner.learn(words)
+    for word in words:
+        long = aligner._align_long(aligner.a.encode(" " + word).ids, aligner.b.encode(word))
+        short = aligner.held[word]
+        pairs = [Counter() for _ in range(2)]
+        for found, (_, links, _) in zip(pairs, (long, short)):
+            for code, n in np.frombuffer(links, np.int64).reshape(-1, 2).tolist():
+                found[code] += n
+        assert (long[0], long[2], pairs[0]) == (short[0], short[2], pairs[1])
+
+
 @pytest.mark.parametrize("at_once", [token_alignment.PAIRS_AT_ONCE, 50])
 def test_measures_equal_aligning_whole_texts(make_docs, texts, at_once):
     # Made up for the test: spaces in all places, marks that stand for a space, and special strings.
-    odd = ["  two  spaces  ", " ", "end ", "a▁ b", "<s> x </s> <unk>", "tab\t space \n\n  next", "naïve 'll we're",
+    odd = ["  two  spaces  ", " ", "end ", "a▁ b", "<s> x </s> <unk>", "tab\t space \n\n  next", "a\n \nb \n c\n d \t", "x \n", "\n x", "naïve 'll we're",
            "zero\x00byte", "  no-break 　 wide", "\U0001f600 \U0001f600‍", "the cat", "the cat", "The CAT"]
     found = token_alignment.align_tokens(make_docs(texts + odd), *_PATHS, pairs_at_once=at_once).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in found] == list(expected(texts + odd))
