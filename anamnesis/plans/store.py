@@ -2,24 +2,28 @@
 
 The clinical jobs form a chain: current cases, the nine normalised tables, the
 long table, patient profiles, features. Each stage is computed once per Spark
-application and written as Parquet under the shared checkpoint folder; later
-jobs read it back. Writing cuts the lineage (a lost executor re-reads files
-instead of recomputing the chain), gives the planner real statistics, and lets
-later scans prune columns and push filters down.
+application and written as Parquet; later jobs read it back. Writing cuts the
+lineage (a lost executor re-reads files instead of recomputing the chain), gives
+the planner real statistics, and lets later scans prune columns and push filters
+down.
+
+The tables have a lasting place for each data folder: a rerun replaces them, and
+other applications find them there (``tables_of``).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import threading
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anamnesis.session import checkpoint_root
+from anamnesis.session import lasting_root
 from anamnesis.sources.tables import read_table
+from anamnesis.sources.versions import TableFolder
 
 _LOCK = threading.RLock()
 _STORES: dict[tuple, "StageStore"] = {}
@@ -41,13 +45,19 @@ def input_version(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(sorted(found))
 
 
+def tables_of(spark: SparkSession, data_dir: str) -> TableFolder:
+    """The lasting tables that jobs have built from a data folder, whichever application ran them."""
+    key = hashlib.sha256(location(data_dir).encode()).hexdigest()[:16]
+    return TableFolder(spark, os.path.join(lasting_root(spark), "anamnesis-tables", key))
+
+
 class StageStore:
     """Stages of one data folder within one Spark application."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = location(data_dir)
-        self.root = os.path.join(checkpoint_root(spark), "anamnesis-stages", uuid.uuid4().hex)
+        self.tables = tables_of(spark, data_dir)
         self._paths: dict[str, str] = {}
         self._small: dict[str, object] = {}
 
@@ -56,16 +66,15 @@ class StageStore:
         return read_table(self.spark, self.data_dir, name)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Stage ``name``: built and written on first use, read from Parquet afterwards."""
+        """Stage ``name``: built on first use, when it replaces the table of an earlier run, and read afterwards."""
         with _LOCK:
             path = self._paths.get(name)
             if path is None:
-                path = os.path.join(self.root, name)
                 sc = self.spark.sparkContext
                 previous = sc.getLocalProperty("spark.job.description")
                 sc.setJobDescription(f"stage {name}")
                 try:
-                    build().write.mode("overwrite").parquet(path)
+                    path = self.tables.write({name: build()})[name]
                 finally:
                     sc.setJobDescription(previous)
                 self._paths[name] = path

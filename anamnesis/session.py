@@ -63,6 +63,19 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "anamnesis", *parts, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps don't compute it again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lasting_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir`` itself, which all applications with that setting share."""
+    own = checkpoint_root(spark)
+    return spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(_CHECKPOINT_CONF) or own
+
+
 def spread_for_iterations(df: DataFrame) -> DataFrame:
     """``df`` spread over at least as many partitions as the application has task slots.
 
