@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -120,6 +121,10 @@ class WaveletMatrix:
         return at
 
 
+_PLAIN = re.compile(r'[A-Za-z0-9.,;:!?()"-]+')
+_PIECES = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that drops white space, so that every word has its own ids."""
 
@@ -128,6 +133,21 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.held: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        # Whether plain words fall into letters, single digits and other marks, each encoded by itself.
+        self.by_piece = all(array("I", self.library.encode(w, add_special_tokens=False).ids).tobytes() == self._plain(w)
+                            for w in ("Ab", "abc,", "(no-one)", 'x12"', "a.B!?", "7"))
+
+    def _plain(self, word: str) -> bytes:
+        """The ids of a plain word, from those of its pieces."""
+        found = []
+        for piece in _PIECES.findall(word.lower()):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = array("I", [t.id for t in self.library.model.tokenize(piece)]).tobytes()
+                self.pieces[piece] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -142,10 +162,18 @@ class WordEncoder:
                 split, size = [], 0
                 if len(held) > HELD_WORDS:
                     held.clear()
+                    self.pieces.clear()
 
     def _learn(self, words: list[bytes]) -> None:
-        for word, found in zip(words, self.library.encode_batch_fast(
-                [w.decode() for w in words], add_special_tokens=False)):
+        others = []
+        for word in words:
+            text = word.decode()
+            if self.by_piece and _PLAIN.fullmatch(text):
+                self.held[word] = self._plain(text)
+            else:
+                others.append(word)
+        for word, found in zip(others, self.library.encode_batch_fast(
+                [w.decode() for w in others], add_special_tokens=False)):
             self.held[word] = array("I", found.ids).tobytes()
 
 
