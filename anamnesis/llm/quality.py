@@ -22,9 +22,8 @@ from anamnesis.llm.words import text_bytes
 
 #: Labelled texts of each kind that the model is fitted on: half for the dictionary, half for the curve.
 FIT_ROWS = 4_000
-#: Bytes taken from the middle of each text for a dictionary.
-SAMPLE_BYTES = 4_000
 DICTIONARY_BYTES = 131_072
+#: Texts are learnt from and compressed in blocks of so many bytes.
 BLOCK_BYTES = 512
 LEVEL = 3
 #: Added to the two sizes' sum, so that a few bytes decide little about a very short text.
@@ -67,13 +66,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.offset, -500, 500)))
 
 
-def _middle(text: bytes) -> bytes:
-    start = max(0, (len(text) - SAMPLE_BYTES) // 2)
-    return text[start:start + SAMPLE_BYTES]
-
-
 def _dictionary(texts: list[bytes]) -> bytes:
-    samples = [x for x in map(_middle, texts) if x]
+    samples = [text[i:i + BLOCK_BYTES] for text in texts for i in range(0, len(text), BLOCK_BYTES)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from: take all of it as it is
@@ -108,10 +102,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     texts = text_bytes(docs)
     rows = (texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))  # 2 * fit_rows rows at most
             .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))))
-    size = F.length("text")
-    middle = F.substring("text", F.greatest(F.lit(1), ((size - SAMPLE_BYTES) / 2).cast("int") + 1), F.lit(SAMPLE_BYTES))
     samples: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in rows.where("part = 0").select("doc_id", "quality", middle.alias("text")).orderBy("doc_id").collect():
+    for row in rows.where("part = 0").select("doc_id", "quality", "text").orderBy("doc_id").collect():
         samples[row.quality].append(bytes(row.text))
     if not any(samples[0]) or not any(samples[1]):
         share = (counts.get(1, 0) + 1e-9) / (sum(counts.values()) + 1e-9)
