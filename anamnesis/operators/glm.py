@@ -104,7 +104,7 @@ def fit_multinomial(df: DataFrame, label: str, classes: list[str], features: lis
 
     Every iteration aggregates the gradient and the full information matrix
     in one pass over the rows. Standard errors come from the inverse
-    information at the optimum.
+    information at the optimum. Raises if there is none within ``max_iter`` steps.
     """
     rows = df.where(F.col(label).isin(*classes))
     for f in features:
@@ -153,6 +153,9 @@ def fit_multinomial(df: DataFrame, label: str, classes: list[str], features: lis
         beta = beta + step.reshape(k, d)
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        rows.unpersist()
+        raise ArithmeticError(f"the fit has not settled within {max_iter} steps")
     p = _probabilities(x, beta)
     final = rows.agg(F.sum(F.log(sum((ys[c] * p[c] for c in range(k + 1)), F.lit(0.0)))).alias("ll")).collect()[0]
     log_lik = final["ll"]

@@ -75,12 +75,6 @@ def build_questions(evidences: DataFrame, conditions: DataFrame) -> DataFrame:
     return number_small(shaped, [F.col("evidence_key")], "question_id")
 
 
-def unmatched_evidences(evidences: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Catalogue evidences left out of the questions table: no condition has their key."""
-    return evidences.join(F.broadcast(conditions.select("slug").distinct()),
-                          F.lower(evidences["evidence_key"]) == F.col("slug"), "left_anti")
-
-
 def link_parents(questions: DataFrame, evidences: DataFrame) -> DataFrame:
     """(question_id, parent_question_id) from each evidence's ``code_question``.
 

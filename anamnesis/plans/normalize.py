@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anamnesis.functions import parse_list, slug, split_token
-from anamnesis.operators.keys import assign_ids, broadcast_bounded, with_audit
+from anamnesis.operators.keys import assign_ids, broadcast_bounded, update_from, with_audit
 from anamnesis.plans import catalogue as cat
 from anamnesis.plans.cases import case_validation, current_cases
 from anamnesis.plans.store import StageStore, store_for
@@ -40,7 +40,8 @@ def questions(store: StageStore) -> DataFrame:
     def build():
         base = cat.build_questions(store.table("evidence_catalog"), conditions(store))
         parents = cat.link_parents(base, store.table("evidence_catalog"))
-        return base.join(parents, on="question_id", how="left").select(
+        unlinked = base.withColumn("parent_question_id", F.lit(None).cast("bigint"))
+        return update_from(unlinked, parents, "question_id", ["parent_question_id"]).select(
             "question_id", "parent_question_id", "evidence_key", "condition_id", "text", "answer_type",
             "default_answer")
     return store.stage("questions", build)
@@ -93,19 +94,34 @@ def resolve_tokens(store: StageStore, cases: DataFrame, keep: list[str]) -> Data
                          reason.alias("reason"))
 
 
+def case_tokens(store: StageStore) -> DataFrame:
+    """Every evidence token of the current cases, resolved once for all tables that are made from them.
+
+    Beside the columns of ``resolve_tokens``, each token carries its case's age,
+    sex, initial evidence and ``entries``, the catalogue entries (name and
+    severity) that the case is diagnosed with.
+    """
+    def build():
+        named = diagnosis_lookup(store).groupBy("_name_key").agg(
+            F.collect_list(F.struct("pathology_name", "pathology_severity")).alias("_entries"))
+        initial = initial_condition_lookup(store)
+        cases = current_cases(store).join(broadcast_bounded(named), F.lower("pathology") == F.col("_name_key"), "left")
+        cases = cases.join(initial, slug("initial_evidence") == F.col("_initial_slug"), "left").withColumn(
+            "entries", F.when(F.col("_initial_slug").isNotNull(), F.col("_entries")))
+        return resolve_tokens(store, cases, ["case_id", "age", "sex", "_initial_slug", "entries"])
+    return store.stage("case_tokens", build)
+
+
 def token_rejects(store: StageStore) -> DataFrame:
     """Every evidence token of the current cases that cannot be loaded, with its failing step."""
-    def build():
-        resolved = resolve_tokens(store, current_cases(store), ["case_id"])
-        return resolved.where(F.col("reason").isNotNull()).select("case_id", "position", "token", "reason")
-    return store.stage("token_rejects", build)
+    return store.stage("token_rejects", lambda: case_tokens(store).where(F.col("reason").isNotNull()).select(
+        "case_id", "position", "token", "reason"))
 
 
 def answers(store: StageStore) -> DataFrame:
     """The answers fact table: one row per loadable token, numbered by record then position."""
     def build():
-        resolved = resolve_tokens(store, current_cases(store), ["case_id"])
-        loaded = resolved.where(F.col("reason").isNull()).select(
+        loaded = case_tokens(store).where(F.col("reason").isNull()).select(
             (F.col("case_id") + 1).alias("record_id"), "position", "question_id", "option_id")
         numbered = assign_ids(loaded, ["record_id", "position"], name="answer_id", start=1)
         return numbered.select("answer_id", "record_id", "question_id", "option_id", "position")

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from anamnesis.functions import column_slug, keyed_uniform
 from anamnesis.operators.keys import broadcast_bounded
-from anamnesis.plans.cases import current_cases
-from anamnesis.plans.normalize import diagnosed_cases, questions, resolve_tokens
+from anamnesis.plans.normalize import case_tokens, questions
 from anamnesis.plans.store import StageStore, store_for
 
 DEMOGRAPHICS = ["age", "sex", "pathology", "severity", "initial_evidence"]
@@ -29,24 +28,21 @@ UNANSWERED = "0"
 
 # ---------------------------------------------------------------- long table
 
-def build_long_table(store: StageStore, cases: DataFrame) -> DataFrame:
+def build_long_table(store: StageStore) -> DataFrame:
     """One row per loaded answer of every diagnosed case (one per diagnosis if several).
 
-    Cases are matched to the catalogue and their tokens resolved with
-    broadcast joins only, so the case rows are never shuffled.
+    The tokens carry what the diagnoses say, so nothing is shuffled.
     """
-    diagnosed = diagnosed_cases(store, cases)
-    keep = ["case_id", "age", "sex", "pathology_name", "pathology_severity", "_initial_slug"]
-    resolved = resolve_tokens(store, diagnosed, keep).where(F.col("reason").isNull())
     texts = broadcast_bounded(questions(store).select("question_id", F.col("text").alias("question")))
-    return resolved.join(texts, on="question_id", how="inner").select(
+    told = case_tokens(store).where("reason IS NULL").withColumn("entry", F.explode("entries"))
+    return told.join(texts, on="question_id", how="inner").select(
         (F.col("case_id") + 1).alias("patient_id"), "age", "sex",
-        F.col("pathology_name").alias("pathology"), F.col("pathology_severity").alias("severity"),
+        F.col("entry.pathology_name").alias("pathology"), F.col("entry.pathology_severity").alias("severity"),
         F.col("_initial_slug").alias("initial_evidence"), "question", F.col("answer_text").alias("answer"))
 
 
 def long_table(store: StageStore) -> DataFrame:
-    return store.stage("long_table", lambda: build_long_table(store, current_cases(store)))
+    return store.stage("long_table", lambda: build_long_table(store))
 
 
 def export_long_table(spark: SparkSession, data_dir: str) -> DataFrame:

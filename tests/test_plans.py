@@ -2,11 +2,11 @@
 
 import pytest
 
-from anamnesis.plans import answer_analytics, exploration, profiles
+from anamnesis.plans import answer_analytics, exploration, normalize, profiles
 from anamnesis.plans.cases import current_cases
 from anamnesis.plans.normalize import resolve_tokens
 from anamnesis.plans.profiles import build_long_table, dedupe_profiles, long_table, patient_answers, wide_table
-from anamnesis.plans.store import store_for
+from anamnesis.plans.store import StageStore, store_for
 
 
 def plan(df) -> str:
@@ -36,7 +36,7 @@ def shuffles_outside_broadcasts(df) -> list[str]:
 
 def test_long_table_uses_broadcast_joins_only(spark, sf_dir):
     store = store_for(spark, sf_dir)
-    text = plan(build_long_table(store, current_cases(store)))
+    text = plan(build_long_table(store))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
@@ -49,6 +49,15 @@ def test_token_resolution_is_narrow(spark, sf_dir):
     assert "BatchEvalPython" not in plan(resolved)
 
 
+def test_tokens_are_resolved_once_for_all_tables(spark, sf_dir, monkeypatch):
+    resolved = []
+    monkeypatch.setattr(normalize, "resolve_tokens", lambda *given: resolved.append(1) or resolve_tokens(*given))
+    store = StageStore(spark, sf_dir)
+    for table in (normalize.answers, normalize.token_rejects, long_table):
+        table(store)
+    assert len(resolved) == 1
+
+
 def test_profile_dedupe_combines_on_the_map_side(spark, sf_dir):
     store = store_for(spark, sf_dir)
     text = plan(dedupe_profiles(patient_answers(long_table(store))))
