@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from anamnesis.llm.staging import staged
+from anamnesis.llm.words import byte_characters
 
 #: Distinct words whose alignment a Python worker keeps at hand; beyond that it starts anew.
 HELD_WORDS = 400_000
@@ -41,13 +42,6 @@ _WORD_END = re.compile(r"(?<=\S) (?= *[^ ])")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-def _byte_characters() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: printable ones stand for themselves."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 def _piece_bytes(piece: str) -> bytes:
     code = _BYTE_PIECE.fullmatch(piece)
     return bytes([int(code[1], 16)]) if code else piece.replace("▁", " ").encode()
@@ -62,7 +56,7 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
-        characters = _byte_characters()
+        characters = byte_characters()
         self.bytes_a = {i: bytes(characters[c] for c in token) if set(token) <= characters.keys() else token.encode()
                         for token, i in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]

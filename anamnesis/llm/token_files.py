@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from anamnesis.llm.words import text_bytes
+from anamnesis.llm.words import byte_characters, text_bytes
 from anamnesis.session import scratch_path
 
 END_ID = 2
@@ -121,8 +121,9 @@ class WaveletMatrix:
         return at
 
 
-_PLAIN = re.compile(r'[A-Za-z0-9.,;:!?()"-]+')
-_PIECES = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words of Latin letters, some with accents, digits and common marks.
+_PLAIN = re.compile(r'[A-Za-zÀ-ÖØ-öø-ÿ0-9.,;:!?()"-]+')
+_PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 class WordEncoder:
@@ -134,9 +135,11 @@ class WordEncoder:
         self.library.no_padding()
         self.held: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        characters = {byte: c for c, byte in byte_characters().items()}
+        self.spelling = {code: "".join(characters[b] for b in chr(code).encode()) for code in range(0xDF, 0x100)}
         # Whether plain words fall into letters, single digits and other marks, each encoded by itself.
         self.by_piece = all(array("I", self.library.encode(w, add_special_tokens=False).ids).tobytes() == self._plain(w)
-                            for w in ("Ab", "abc,", "(no-one)", 'x12"', "a.B!?", "7"))
+                            for w in ("Ab", "abc,", "(no-one)", 'x12"', "a.B!?", "7", "Été", "ÀÿßØ-ñ."))
 
     def _plain(self, word: str) -> bytes:
         """The ids of a plain word, from those of its pieces."""
@@ -144,7 +147,7 @@ class WordEncoder:
         for piece in _PIECES.findall(word.lower()):
             ids = self.pieces.get(piece)
             if ids is None:
-                ids = array("I", [t.id for t in self.library.model.tokenize(piece)]).tobytes()
+                ids = array("I", [t.id for t in self.library.model.tokenize(piece.translate(self.spelling))]).tobytes()
                 self.pieces[piece] = ids
             found.append(ids)
         return b"".join(found)

@@ -79,3 +79,10 @@ def window_hashes(words: np.ndarray, width: int, second: bool = False) -> np.nda
 def text_bytes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The id and whole text of each document, the text as UTF-8 bytes; a null text is empty."""
     return docs.select(F.col(id_column), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+
+
+def byte_characters() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary: printable ones stand for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}

@@ -13,6 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from anamnesis.llm import token_alignment
+from anamnesis.llm.words import byte_characters
 
 _PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -20,7 +21,7 @@ _PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.j
 def expected(texts):
     a, b = Tokenizer.from_file(_PATHS[0]), sentencepiece.SentencePieceProcessor(model_file=_PATHS[1])
     a.encode_special_tokens = True
-    characters = token_alignment._byte_characters()
+    characters = byte_characters()
     aligned = []
     for text in texts:
         whole = (" " + (text or "")).encode()
