@@ -88,6 +88,13 @@ def test_roc_and_auc(scores):
     assert r["auc"] == pytest.approx(17 / 18) and r["gini"] == pytest.approx(8 / 9)
 
 
+def test_area_under_the_curve_of_many_rows(spark):
+    """Positives times negatives go beyond a 32-bit integer."""
+    rows = spark.range(100_000).selectExpr("id % 2 AS y", "CAST(id % 4 AS double) AS p")
+    r = metrics.auc_gini(rows, "y", "p").first()
+    assert r["auc"] == 0.75 and r["gini"] == 0.5
+
+
 def test_binomial_logit_closed_form(spark):
     rows = [(0.0, 1), (0.0, 0), (0.0, 0), (0.0, 0), (1.0, 1), (1.0, 1), (1.0, 1), (1.0, 0)]
     df = spark.createDataFrame(rows, "x double, y int")
