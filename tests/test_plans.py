@@ -3,7 +3,7 @@
 import pytest
 
 from anamnesis.plans import answer_analytics, exploration, normalize, profiles
-from anamnesis.plans.cases import current_cases
+from anamnesis.plans.cases import current_cases, merge_versions
 from anamnesis.plans.normalize import resolve_tokens
 from anamnesis.plans.profiles import build_long_table, dedupe_profiles, long_table, patient_answers, wide_table
 from anamnesis.plans.store import StageStore, store_for
@@ -64,6 +64,20 @@ def test_profile_dedupe_combines_on_the_map_side(spark, sf_dir):
     assert "partial_min" in text and "partial_count" in text
 
 
+def test_case_rows_are_shuffled_once_to_merge_and_number_them(spark, sf_dir):
+    assert len(shuffles_outside_broadcasts(merge_versions(store_for(spark, sf_dir).table("case_rows")))) == 1
+
+
+def test_cases_are_numbered_over_several_blocks_of_lines(spark):
+    rows = spark.createDataFrame(
+        [(file, line, 30, "M", "p", "[]", "e", day) for file, line, day in [
+            ("b", 1, 1), ("a", 250_000, 1), ("a", 7, 1), ("a", 7, 2), ("a", 100_000, 1), ("a", 99_999, 1)]],
+        "source_file string, line_no long, age int, sex string, pathology string, evidences string, "
+        "initial_evidence string, delivered_at int")
+    found = [tuple(r) for r in merge_versions(rows).select("case_id", "source_file", "line_no", "delivered_at").sort("case_id").collect()]
+    assert found == [(0, "a", 7, 2), (1, "a", 99_999, 1), (2, "a", 100_000, 1), (3, "a", 250_000, 1), (4, "b", 1, 1)]
+
+
 def test_scan_prunes_columns(spark, sf_dir):
     store = store_for(spark, sf_dir)
     text = plan(current_cases(store).select("case_id", "age"))
