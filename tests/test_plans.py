@@ -58,6 +58,26 @@ def test_tokens_are_resolved_once_for_all_tables(spark, sf_dir, monkeypatch):
     assert len(resolved) == 1
 
 
+class WatchedStore(StageStore):
+    """Keeps the physical plan of each stage that it builds."""
+
+    def stage(self, name, build):
+        def watched():
+            built = build()
+            self.plans[name] = plan(built)
+            return built
+        return super().stage(name, watched)
+
+
+def test_answers_of_a_case_are_never_gathered_again(spark, sf_dir):
+    store = WatchedStore(spark, sf_dir)
+    store.plans = {}
+    for build in (profiles.feature_rows, wide_table):
+        build(store)
+    assert [name for name, text in store.plans.items() if "collect_list(struct(question" in text] == []
+    assert "Exchange" not in store.plans["wide_table"]
+
+
 def test_profile_dedupe_combines_on_the_map_side(spark, sf_dir):
     store = store_for(spark, sf_dir)
     text = plan(dedupe_profiles(patient_answers(long_table(store))))
