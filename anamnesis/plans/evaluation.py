@@ -6,14 +6,14 @@ a case. Its predictions feed the same metric operators as the fitted models.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anamnesis.functions import slug
 from anamnesis.operators import metrics
-from anamnesis.operators.keys import broadcast_bounded
-from anamnesis.plans.cases import current_cases
-from anamnesis.plans.normalize import answers, diagnoses, questions
+from anamnesis.operators.answer_lists import most_shared
+from anamnesis.plans.normalize import case_tokens, loadable_tokens, questions
 from anamnesis.plans.store import StageStore, store_for
 
 
@@ -26,27 +26,23 @@ def catalogue_evidence_slugs(store: StageStore) -> DataFrame:
 
 
 def symptom_match(store: StageStore) -> DataFrame:
-    """(case_id, actual_code, predicted_code, overlap) for every diagnosed case."""
+    """(case_id, actual_code, predicted_code, overlap) for every diagnosed case.
+
+    Every case is compared with the whole catalogue, which is small, where it lies.
+    """
     def build():
-        ans = answers(store).select("record_id", "question_id")
-        q_slugs = broadcast_bounded(questions(store).select("question_id", slug("evidence_key").alias("slug")))
-        evid = ans.join(q_slugs, on="question_id").select(
-            (F.col("record_id") - 1).alias("case_id"), "slug").distinct()
-        code_slugs = broadcast_bounded(catalogue_evidence_slugs(store))
-        overlaps = evid.join(code_slugs, on="slug").groupBy("case_id", "icd10_code").agg(
-            F.count(F.lit(1)).alias("overlap"))
-        best = overlaps.groupBy("case_id").agg(
-            F.min_by(F.struct("icd10_code", "overlap"), F.struct(-F.col("overlap"), F.col("icd10_code")))
-            .alias("b")).select("case_id", F.col("b.icd10_code").alias("_best"), F.col("b.overlap").alias("_ov"))
-        has_evidence = evid.select("case_id").distinct().withColumn("_has", F.lit(True))
-        smallest = catalogue_evidence_slugs(store).agg(F.min("icd10_code")).collect()[0][0]
-        actual = diagnoses(store).groupBy((F.col("record_id") - 1).alias("case_id")).agg(
-            F.min("icd10_code").alias("actual_code"))
-        joined = actual.join(has_evidence, on="case_id", how="left").join(best, on="case_id", how="left")
-        predicted = (F.when(F.col("_has").isNull(), F.lit(None).cast("string"))
-                     .when(F.col("_best").isNull(), F.lit(smallest)).otherwise(F.col("_best")))
-        return joined.select("case_id", "actual_code", predicted.alias("predicted_code"),
-                             F.coalesce(F.col("_ov"), F.lit(0)).cast("int").alias("overlap"))
+        pairs = catalogue_evidence_slugs(store).collect()
+        codes = sorted({r["icd10_code"] for r in pairs})
+        named = {r["question_id"]: r["slug"] for r in questions(store).select(
+            "question_id", slug("evidence_key").alias("slug")).collect()}
+        tokens = loadable_tokens(store).sort("number").collect()
+        places = {s: i for i, s in enumerate(sorted({*named.values(), *[r["slug"] for r in pairs]}))}
+        listed = np.zeros((len(places), len(codes)), dtype=bool)
+        for r in pairs:
+            listed[places[r["slug"]], codes.index(r["icd10_code"])] = True
+        diagnosed = case_tokens(store).where("icd10_code IS NOT NULL").select(
+            "case_id", F.col("icd10_code").alias("actual_code"), "tokens")
+        return most_shared(diagnosed, [places[named[r["question_id"]]] for r in tokens], listed, codes)
     return store.stage("symptom_match", build)
 
 

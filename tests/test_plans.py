@@ -2,7 +2,7 @@
 
 import pytest
 
-from anamnesis.plans import answer_analytics, exploration, normalize, profiles
+from anamnesis.plans import answer_analytics, evaluation, exploration, normalize, profiles
 from anamnesis.plans.cases import current_cases, merge_versions
 from anamnesis.plans.normalize import resolve_tokens
 from anamnesis.plans.profiles import build_long_table, dedupe_profiles, long_table, patient_answers, wide_table
@@ -78,6 +78,13 @@ def test_answers_of_a_case_are_never_gathered_again(spark, sf_dir):
     assert "Exchange" not in store.plans["wide_table"]
 
 
+def test_symptoms_are_matched_within_each_case(spark, sf_dir):
+    store = WatchedStore(spark, sf_dir)
+    store.plans = {}
+    evaluation.symptom_match(store)
+    assert "Aggregate" not in store.plans["symptom_match"] and "Join" not in store.plans["symptom_match"]
+
+
 def test_profile_dedupe_combines_on_the_map_side(spark, sf_dir):
     store = store_for(spark, sf_dir)
     text = plan(dedupe_profiles(patient_answers(long_table(store))))
