@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from anamnesis.functions import parse_list
 from anamnesis.operators.answer_lists import KnownAnswers, distinct_items
+from anamnesis.operators.softmax import marked
+from anamnesis.plans.pathology_model import Vocabulary
 
 # Made up for the test: usual lists, empty and missing ones, and broken literals.
 LITERALS = ["['a', 'b_@_1', 'a']", "[]", None, "", "['x']", "[, ]", "['a',, 'é b']", "a,b", "['']", "[' a']"]
@@ -21,3 +23,14 @@ def test_literals_are_read_as_by_parse_list(spark):
     assert len(numbered) == len(LITERALS)
     for r in numbered:
         assert [known.tokens[n] for n in r["tokens"]] == (r["lists"] or [])
+
+
+def test_features_become_numbers_and_bits(spark):
+    rows = spark.createDataFrame(
+        [(1, "x", 40, ["a", "c"]), (2, "y", None, []), (3, "new", 60, ["b", "unseen"]), (4, None, 50, ["c"])],
+        "patient_id long, label string, age int, active array<string>")
+    numbered = Vocabulary(["a", "b", "c"], ["x", "y"], 50.0, 10.0).number(rows, 10.0)
+    assert sorted(tuple(r) for r in numbered.select("patient_id", "value", "indices", "y").collect()) == [
+        (1, -1.0, [0, 2], 0), (2, 0.0, [], 1), (3, 1.0, [1], -1), (4, 0.0, [2], -1)]
+    bits = {r["patient_id"]: bytes(r["marks"]) for r in marked(numbered, 3, "patient_id").collect()}
+    assert bits == {1: b"\xa0", 2: b"\x00", 3: b"\x40", 4: b"\x20"}
