@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from anamnesis.functions import parse_list
 from anamnesis.operators.answer_lists import KnownAnswers, distinct_items
 from anamnesis.operators.softmax import marked
+from anamnesis.plans import modelling
 from anamnesis.plans.pathology_model import Vocabulary
+from anamnesis.plans.store import StageStore
 
 # Made up for the test: usual lists, empty and missing ones, and broken literals.
 LITERALS = ["['a', 'b_@_1', 'a']", "[]", None, "", "['x']", "[, ]", "['a',, 'é b']", "a,b", "['']", "[' a']"]
@@ -34,3 +36,14 @@ def test_features_become_numbers_and_bits(spark):
         (1, -1.0, [0, 2], 0), (2, 0.0, [], 1), (3, 1.0, [1], -1), (4, 0.0, [2], -1)]
     bits = {r["patient_id"]: bytes(r["marks"]) for r in marked(numbered, 3, "patient_id").collect()}
     assert bits == {1: b"\xa0", 2: b"\x00", 3: b"\x40", 4: b"\x20"}
+
+
+def test_rows_are_dealt_out_without_their_features(spark, tmp_path, monkeypatch):
+    def unused(store):
+        raise AssertionError("dealing rows out needs no features")
+
+    rows = spark.createDataFrame([(i, "ab"[i % 2] if i else None) for i in range(21)], "patient_id long, pathology string")
+    monkeypatch.setattr(modelling, "profiles", lambda store: rows)
+    monkeypatch.setattr(modelling, "feature_rows", unused)
+    store = StageStore(spark, str(tmp_path))
+    assert sorted(r["patient_id"] for r in modelling.folds(store).collect()) == list(range(1, 21))
