@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from anamnesis.functions import parse_list
@@ -38,7 +39,8 @@ def test_features_become_numbers_and_bits(spark):
     assert bits == {1: b"\xa0", 2: b"\x00", 3: b"\x40", 4: b"\x20"}
 
 
-def test_rows_are_dealt_out_without_their_features(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("deal", [modelling.split, modelling.folds])
+def test_rows_are_dealt_out_without_their_features(spark, tmp_path, monkeypatch, deal):
     def unused(store):
         raise AssertionError("dealing rows out needs no features")
 
@@ -46,4 +48,4 @@ def test_rows_are_dealt_out_without_their_features(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(modelling, "profiles", lambda store: rows)
     monkeypatch.setattr(modelling, "feature_rows", unused)
     store = StageStore(spark, str(tmp_path))
-    assert sorted(r["patient_id"] for r in modelling.folds(store).collect()) == list(range(1, 21))
+    assert sorted(r["patient_id"] for r in deal(store).collect()) == list(range(1, 21))
