@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from anamnesis.functions import parse_list
-from anamnesis.operators.answer_lists import KnownAnswers, distinct_items
+from anamnesis.operators.answer_lists import KnownAnswers, distinct_items, load_tokens
 from anamnesis.operators.softmax import marked
 from anamnesis.plans import modelling
 from anamnesis.plans.pathology_model import Vocabulary
@@ -49,3 +49,10 @@ def test_rows_are_dealt_out_without_their_features(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(modelling, "feature_rows", unused)
     store = StageStore(spark, str(tmp_path))
     assert sorted(r["patient_id"] for r in deal(store).collect()) == list(range(1, 21))
+
+
+def test_loaded_tokens_stay_in_the_row_of_their_case(spark):
+    rows = spark.createDataFrame([(1, "['b', 'x', 'a', 'b']"), (2, "[]"), (3, None), (4, "['x']")], "id int, evidences string")
+    found = {r["id"]: (r["positions"], r["questions"], r["options"])
+             for r in load_tokens(rows, "evidences", [("a", 7, 70), ("b", 8, 80)]).collect()}
+    assert found == {1: ([1, 3, 4], [8, 7, 8], [80, 70, 80]), 2: ([], [], []), 3: ([], [], []), 4: ([], [], [])}
