@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from anamnesis.functions import parse_list
-from anamnesis.operators.answer_lists import KnownAnswers, distinct_items, load_tokens
+from anamnesis.operators.answer_lists import KnownAnswers, distinct_items, load_tokens, number_elements
 from anamnesis.operators.softmax import marked
 from anamnesis.plans import modelling
 from anamnesis.plans.pathology_model import Vocabulary
@@ -56,3 +56,14 @@ def test_loaded_tokens_stay_in_the_row_of_their_case(spark):
     found = {r["id"]: (r["positions"], r["questions"], r["options"])
              for r in load_tokens(rows, "evidences", [("a", 7, 70), ("b", 8, 80)]).collect()}
     assert found == {1: ([1, 3, 4], [8, 7, 8], [80, 70, 80]), 2: ([], [], []), 3: ([], [], []), 4: ([], [], [])}
+
+
+def test_numbered_features_sort_as_their_names_and_give_the_same_rows(spark):
+    rows = spark.createDataFrame([(1, "x", 30, ["b", "é"]), (2, "y", 50, ["B", "b"]), (3, "y", None, [])],
+                                 "patient_id long, label string, age int, active array<string>")
+    numbers = number_elements(rows, "active")
+    assert {r["patient_id"]: r["active"] for r in numbers.collect()} == {1: [1, 2], 2: [0, 1], 3: []}
+    # Features that only the other rows have are left out either way.
+    named, numbered = ([tuple(r) for r in Vocabulary.of(x.where("patient_id <> 2")).number(x).sort("patient_id").collect()]
+                       for x in (rows, numbers))
+    assert named == numbered and [r[3] for r in named] == [[0, 1], [0], []]
